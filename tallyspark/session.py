@@ -74,3 +74,40 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks on every executor.
+
+    Zips the package once per application into the work root and adds it
+    with ``addPyFile``; Spark then copies it to each executor.  Calls after
+    the first are free.
+    """
+    import io
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    from pyarrow import fs
+    target = f"{work_root(spark)}/pyfiles/tallyspark-{uuid.uuid4().hex[:8]}.zip"
+    try:
+        filesystem, path = fs.FileSystem.from_uri(target)
+    except Exception:
+        filesystem, path = fs.LocalFileSystem(), target
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as f:
+        f.write(buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyspark.session import ship_package
+
 CATALOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("name", T.StringType()),
     T.StructField("stem", T.StringType()), T.StructField("content", T.StringType())])
@@ -71,6 +73,7 @@ def file_catalog(spark: SparkSession, folder: str, extension: str = ".sql",
     ``display_folder`` replaces ``folder`` in the returned paths (for example a
     relative name of the folder).
     """
+    ship_package(spark)
     listing = list_folder(folder, extension)
     shown = (display_folder or folder).rstrip("/")
     rows = [(f"{shown}/{name}", name, stem, uri) for _, name, stem, uri in listing]

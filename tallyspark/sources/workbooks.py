@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.session import ship_package
 from tallyspark.sinks import xlsx
 
 CELLS_SCHEMA = ("file_name string, sheet string, sheet_idx int, row int, col int, kind string, "
@@ -52,6 +53,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode every (file_name, content) row; one row per cell, sheet or error."""
+    ship_package(files.sparkSession)
     return files.select("file_name", "content").mapInPandas(_decode_batches, _DECODED_SCHEMA)
 
 

@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tallyspark.functions.calendar import week_start
 from tallyspark.functions.text import status_is
 from tallyspark.plans.common import MONEY
+from tallyspark.session import ship_package
 from tallyspark.sources.tables import schema_of
 
 WEEK_OFFSET = "9 hours"          # weeks start Monday 09:00
@@ -110,6 +111,7 @@ def _close_weeks(key, pdfs: Iterator[pd.DataFrame], state):
 
 def weekly_totals_stream(deliveries: DataFrame, offset: str = WEEK_OFFSET, lateness: str = LATENESS) -> DataFrame:
     """Streaming plan: closed weeks' totals (week_start, n_deliveries, n_paid, paid_amount)."""
+    ship_package(deliveries.sparkSession)
     rows = counted_deliveries(deliveries, offset, lateness).select(
         F.col("week_start").cast("timestamp").alias("week_start"), F.lit(1).cast("bigint").alias("n"),
         F.col("paid").cast("bigint").alias("n_paid"),
