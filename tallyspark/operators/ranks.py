@@ -7,9 +7,9 @@ aggregations.
 
 How it scales: values are first counted per (group, value), combining
 map-side.  A mergeable quantile sketch (``percentile_approx``) then cuts each
-group's distinct values into ``buckets`` ranges of about equal size, so a
-hot group is spread over many (group, bucket) window partitions instead of
-one.  Bucket totals give each bucket's offset (a tiny table), and a window
+group's distinct values into ranges of about equal size, as many as the
+group needs, so a hot group is spread over many (group, bucket) window
+partitions instead of one.  Bucket totals give each bucket's offset (a tiny table), and a window
 within each bucket gives the local running count.  Nothing holds a whole
 group: the largest unit of work is one bucket of one group.
 """
@@ -22,25 +22,42 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.joins import bounded_broadcast, join_on_keys
+from tallyspark.operators.joins import join_on_keys
+from tallyspark.session import ensure_checkpoint_dir
 
 
 def rank_positions(df: DataFrame, keys: Sequence[str], value: str | Column,
-                   buckets: int = 256) -> DataFrame:
+                   max_buckets: int = 256, bucket_rows: int = 1_000_000) -> DataFrame:
     """Columns: keys..., v (double), w (rows with v), below (rows < v), n (group rows).
 
-    Null values are left out; null keys form their own groups.
+    Null values are left out; null keys form their own groups.  A group is
+    split into about ``distinct values / bucket_rows`` value ranges (a power
+    of two, at most ``max_buckets``), so small groups stay whole and a hot
+    group is spread over many tasks.  The per-group tables (cuts, bucket
+    offsets) are joined plainly: adaptive execution broadcasts them when
+    their measured size is small and shuffles them otherwise.
     """
     keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*keys, v.cast("double").alias("v")).where(F.col("v").isNotNull())
     counts = vals.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("w"))
 
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = (counts.groupBy(*keys)
-                  .agg(F.percentile_approx("v", probs, 10 * buckets).alias("cuts"),
-                       F.sum("w").alias("n")))
-    with_cuts = join_on_keys(counts, bounded_broadcast(cuts), keys)
+    probs = [i / max_buckets for i in range(1, max_buckets)]
+    sketch = (counts.groupBy(*keys)
+                    .agg(F.percentile_approx("v", probs, 10 * max_buckets).alias("all_cuts"),
+                         F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")))
+    # buckets per group: a power of two covering d / bucket_rows, capped
+    wanted = F.greatest(F.lit(1.0), F.ceil(F.col("d") / F.lit(bucket_rows)).cast("double"))
+    n_buckets = F.least(F.lit(max_buckets), F.pow(F.lit(2), F.ceil(F.log2(wanted))).cast("int"))
+    step = (F.lit(max_buckets) / n_buckets).cast("int")
+    cuts = sketch.select(*keys, "n", F.filter("all_cuts", lambda c, i: (i + 1) % step == 0).alias("cuts"))
+    # The sketch's final merge depends on the order partial sketches arrive
+    # in, so the cuts are written once (one small row per group) and every
+    # later step reads the same bucket edges.
+    ensure_checkpoint_dir(df.sparkSession)
+    cuts = cuts.checkpoint(eager=True)
+
+    with_cuts = join_on_keys(counts, cuts, keys)
     bucketed = with_cuts.select(
         *keys, "v", "w", "n", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("b"))
 
@@ -50,7 +67,7 @@ def rank_positions(df: DataFrame, keys: Sequence[str], value: str | Column,
 
     in_bucket = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("local_below", F.coalesce(F.sum("w").over(in_bucket), F.lit(0)))
-    joined = join_on_keys(local, bounded_broadcast(offsets), keys + ["b"])
+    joined = join_on_keys(local, offsets, keys + ["b"])
     return joined.select(*keys, "v", "w", (F.col("off") + F.col("local_below")).alias("below"), "n")
 
 

@@ -91,6 +91,24 @@ def test_null_groups(spark):
     assert (b["v_first"], b["v_last"], b["v_nunique"], b["v_prod"], b["v_median"]) == (None, None, 0, 1.0, None)
 
 
+def test_split_groups_rank_exactly(spark):
+    """Groups split into many value ranges still get exact ranks."""
+    import random
+    from tallyspark.operators.ranks import median_bounds, rank_positions, rank_window_mean
+    rnd = random.Random(11)
+    rows = [(k, float(rnd.randint(0, 5000))) for k in ("a", "b", None) for _ in range(4000)]
+    rows += [("c", 1.0), ("c", 2.0)]
+    df = spark.createDataFrame(rows, "k string, x double").repartition(7)
+    lo, hi = median_bounds()
+    got = {r["k"]: r["m"] for r in rank_window_mean(rank_positions(df, ["k"], "x", bucket_rows=50),
+                                                      ["k"], lo, hi, "m").collect()}
+    for k in ("a", "b", None, "c"):
+        xs = sorted(x for kk, x in rows if kk == k)
+        n = len(xs)
+        want = xs[n // 2] if n % 2 else (xs[n // 2 - 1] + xs[n // 2]) / 2
+        assert got[k] == pytest.approx(want), k
+
+
 def test_trimmed_mean_matches_brute_force(spark):
     import random
     rnd = random.Random(7)
