@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.calendar import (date_literal, hours_between, iso_weekday, month_start,
                                            parse_day, ts_literal, week_start)
+from tallyspark.functions.records import record_struct
 from tallyspark.functions.text import lower_trim, upper_trim
 from tallyspark.operators.deliveries import latest_by_key, latest_payments
 from tallyspark.operators.joins import bounded_broadcast, join_on_keys
@@ -479,12 +480,13 @@ FROM refunds GROUP BY 1
 # device_channel_mix
 # --------------------------------------------------------------------------
 
-EXTRA_SCHEMA = "device STRING, coupon STRING, points STRING"
+#: Keys of the JSON extra field, in column order.
+EXTRA_KEYS = ["device", "coupon", "points"]
 
 
 def parse_extra(col: str = "extra") -> F.Column:
-    """The extra JSON object as struct(device, coupon, points); null when not a valid object."""
-    return F.from_json(F.col(col), EXTRA_SCHEMA, {"mode": "PERMISSIVE"})
+    """The extra JSON object as struct(device, coupon, points); fields are null when not a valid object."""
+    return record_struct(col, EXTRA_KEYS)
 
 
 def device_channel_mix(spark: SparkSession, root: str) -> DataFrame:
