@@ -17,6 +17,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+                T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _fixed_width(dt: T.DataType) -> bool:
+    return isinstance(dt, _FIXED_WIDTH) or (isinstance(dt, T.DecimalType) and dt.precision <= 18)
 
 
 def latest_by_key(df: DataFrame, key: str | Sequence[str], order: str,
@@ -24,7 +33,11 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str], order: str,
     """One row per ``key``: the row with the greatest (or least) ``order``.
 
     ``columns`` limits the carried columns (key and order are always kept),
-    so that the scan reads only what the report needs.
+    so that the scan reads only what the report needs.  When every carried
+    column is fixed-width, each is picked with its own ``max_by``/``min_by``,
+    which Spark runs as a hash aggregation; otherwise the columns travel as
+    one struct (a sort-based aggregation).  Rows tied on key and order are
+    identical, so both forms pick the same values.
     """
     keys = [key] if isinstance(key, str) else list(key)
     wanted = list(columns) if columns is not None else [c for c in df.columns]
@@ -32,10 +45,15 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str], order: str,
     if order not in carried:
         carried.append(order)
     pick = F.max_by if latest else F.min_by
-    picked = (df.select(*keys, *carried)
-                .groupBy(*keys)
-                .agg(pick(F.struct(*carried), F.col(order)).alias("_row")))
-    out = picked.select(*keys, *[F.col("_row")[c].alias(c) for c in carried])
+    src = df.select(*keys, *carried)
+    types = {f.name: f.dataType for f in src.schema.fields}
+    if all(_fixed_width(types[c]) for c in carried):
+        aggs = [pick(F.col(c), F.col(order)).alias(c) for c in carried if c != order]
+        aggs.append((F.max if latest else F.min)(order).alias(order))
+        out = src.groupBy(*keys).agg(*aggs)
+    else:
+        picked = src.groupBy(*keys).agg(pick(F.struct(*carried), F.col(order)).alias("_row"))
+        out = picked.select(*keys, *[F.col("_row")[c].alias(c) for c in carried])
     order_cols = keys + [c for c in wanted if c not in keys]
     if order not in order_cols:
         order_cols.append(order)

@@ -20,9 +20,14 @@ def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 def paid_payments(payments: DataFrame, columns: Sequence[str],
                   statuses: Sequence[str] = ("paid",)) -> DataFrame:
-    """Latest delivery of each payment, kept when its status is one of ``statuses``."""
-    cols = list(dict.fromkeys([*columns, "status"]))
-    return latest_payments(payments, cols).where(status_is("status", *statuses))
+    """Latest delivery of each payment, kept when its status is one of ``statuses``.
+
+    The status test is evaluated on every delivery before the dedup, so the
+    dedup carries a boolean instead of the status text.
+    """
+    flagged = payments.withColumn("_keep", status_is("status", *statuses))
+    cols = list(dict.fromkeys([*columns, "_keep"]))
+    return latest_payments(flagged, cols).where(F.col("_keep")).drop("_keep")
 
 
 def money_sum(col: str | Column) -> Column:

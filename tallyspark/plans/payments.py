@@ -544,8 +544,8 @@ def unpaid_aging(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DAT
     payments, shops = tables(spark, root, "payments", "shops")
     d = parse_day(run_date)
     known = payments.where(F.col("ingested_at") < ts_literal(d))
-    latest = latest_payments(known, ["payment_id", "shop_id", "status", "amount", "created_at"])
-    pending = latest.where((lower_trim("status") == "pending") & (F.col("created_at") < ts_literal(d)))
+    pending = (paid_payments(known, ["payment_id", "shop_id", "amount", "created_at"], ("pending",))
+               .where(F.col("created_at") < ts_literal(d)))
     age = F.floor(hours_between(ts_literal(d), F.col("created_at")) / 24)
     bucket = (F.when(age <= 1, "0-1").when(age <= 7, "2-7").when(age <= 30, "8-30").otherwise("31+"))
     per_shop = (pending.groupBy("shop_id", bucket.alias("bucket"))
