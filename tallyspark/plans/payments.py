@@ -711,3 +711,32 @@ FROM runs r JOIN paid p ON p.created_at >= r.run_at - INTERVAL 7 DAY AND p.creat
 JOIN shops s ON s.shop_id = p.shop_id
 WHERE s.segment IS NOT NULL GROUP BY ALL
 """
+
+
+# --------------------------------------------------------------------------
+# payment_status_transitions
+# --------------------------------------------------------------------------
+
+def payment_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How payments move between statuses across re-deliveries.
+
+    Each payment's deliveries (exact copies once) are ordered by arrival;
+    every consecutive pair is a transition from the earlier status to the
+    later one, both trimmed and lower-cased.  One row per (from_status,
+    to_status) with its count and the number of distinct payments.  The
+    window runs per payment, which has only a few deliveries.
+    """
+    (payments,) = tables(spark, root, "payments")
+    deliveries = payments.select("payment_id", "ingested_at", lower_trim("status").alias("status")).distinct()
+    prev = F.lag("status").over(Window.partitionBy("payment_id").orderBy("ingested_at"))
+    pairs = deliveries.withColumn("from_status", prev).where(F.col("from_status").isNotNull())
+    return pairs.groupBy("from_status", F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("n_transitions"), F.count_distinct("payment_id").alias("n_payments"))
+
+
+PAYMENT_STATUS_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT payment_id, ingested_at, lower(trim(status)) AS status FROM payments),
+k AS (SELECT *, lag(status) OVER (PARTITION BY payment_id ORDER BY ingested_at) AS from_status FROM d)
+SELECT from_status, status AS to_status, count(*) AS n_transitions, count(DISTINCT payment_id) AS n_payments
+FROM k WHERE from_status IS NOT NULL GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ CASES = [
     (C.group_aggregate, C.GROUP_AGGREGATE_SQL),
     (C.group_aggregate_stats, C.GROUP_AGGREGATE_STATS_SQL),
     (C.group_aggregate_udaf, C.GROUP_AGGREGATE_UDAF_SQL),
+    (C.import_batch_quality, C.IMPORT_BATCH_QUALITY_SQL),
 ]
 
 

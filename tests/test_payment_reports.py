@@ -26,6 +26,7 @@ CASES = [
     (P.refund_delay_stats, P.REFUND_DELAY_STATS_SQL),
     (P.distinct_payers_weekly, P.DISTINCT_PAYERS_WEEKLY_SQL),
     (P.weekly_backfill, P.WEEKLY_BACKFILL_SQL),
+    (P.payment_status_transitions, P.PAYMENT_STATUS_TRANSITIONS_SQL),
 ]
 
 
