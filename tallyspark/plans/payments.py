@@ -666,18 +666,33 @@ def amount_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 2000
 # weekly_backfill
 # --------------------------------------------------------------------------
 
-def weekly_backfill(spark: SparkSession, root: str, first_run: str = "2025-01-13 09:00:00",
-                    last_run: str = "2026-03-30 09:00:00", lookback_days: int = 7,
-                    period_days: int = 7) -> DataFrame:
-    """The weekly segment report for every scheduled run time in a range.
-
-    Run times are ``first_run + k * period``.  A payment belongs to every
-    run R with R - lookback <= created_at < R.  Those runs are computed
-    from created_at by arithmetic (at most ceil(lookback / period) of them),
-    so no range join against a calendar is needed.
+def run_times(start: str, end: str, weekday: int = 0, at: str = "09:00") -> tuple[dt.datetime, dt.datetime]:
+    """First and last scheduled run in [start, end]: ``weekday`` (0 = Monday) at ``at``."""
+    lo, hi = parse_day(start), parse_day(end)
+    hh, mm = (int(x) for x in at.split(":"))
+    first = dt.datetime.combine(lo.date(), dt.time(hh, mm))
+    first += dt.timedelta(days=(weekday - first.weekday()) % 7)
+    if first < lo:
+        first += dt.timedelta(days=7)
+    last = dt.datetime.combine(hi.date(), dt.time(hh, mm))
+    last -= dt.timedelta(days=(last.weekday() - weekday) % 7)
+    if last > hi:
+        last -= dt.timedelta(days=7)
+    return first, last
+
+
+def weekly_backfill(spark: SparkSession, root: str, start: str = "2025-01-13 09:00:00",
+                    end: str = "2026-03-30 09:00:00", weekday: int = 0, at: str = "09:00",
+                    lookback_days: int = 7, period_days: int = 7) -> DataFrame:
+    """The weekly segment report for every scheduled run time in [start, end].
+
+    Run times are every ``weekday`` (0 = Monday) at ``at``.  A payment
+    belongs to every run R with R - lookback <= created_at < R.  Those runs
+    are computed from created_at by arithmetic (at most ceil(lookback /
+    period) of them), so no range join against a calendar is needed.
     """
     payments, shops = tables(spark, root, "payments", "shops")
-    first, last = parse_day(first_run), parse_day(last_run)
+    first, last = run_times(start, end, weekday, at)
     paid = paid_payments(payments, ["payment_id", "shop_id", "amount", "created_at"])
     period_us = period_days * 86_400_000_000
     first_us = int((first - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000

@@ -92,3 +92,19 @@ def test_member_upsert_applies_changes_in_change_order(spark):
                                              os.path.join(root, "ckpt"))
     got = {r["member_id"]: (r["member_no"], r["level"], r["city"], r["nickname"]) for r in table.collect()}
     assert got == {1: ("M1", "platinum", "Wuhan", "n1"), 3: (None, "bronze", "Z", "new")}
+
+
+def test_late_week_repair_replaces_streamed_weeks(spark):
+    h = dt.timedelta(hours=1)
+    d = dt.timedelta(days=1)
+    week2 = T0 + 7 * d
+    rows = [_payment(1, T0 + h, T0 + 2 * h), _payment(2, T0 + 2 * d, week2 + 3 * d),      # late for week 1
+            _payment(3, week2 + h, week2 + 8 * d)]                                         # closes week 2
+    payments = spark.createDataFrame(rows, schema_of("payments"))
+    per_week = weekly.weekly_totals_batch(payments)
+    streamed = per_week.select("week_start", F.col("streamed_deliveries").alias("n_deliveries"),
+                               F.col("streamed_paid").alias("n_paid"), F.col("streamed_amount").alias("paid_amount"))
+    differs = per_week.where(F.col("streamed_deliveries") != F.col("final_deliveries"))
+    fixed = {r["week_start"]: tuple(r)[1:] for r in weekly.repair_weekly_table(spark, streamed, differs).collect()}
+    assert fixed[T0] == (2, 2, Decimal("20.00"))
+    assert fixed[week2] == (1, 1, Decimal("10.00"))
