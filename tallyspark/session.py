@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A union of hash-partitioned inputs may report their partitioning and
+    # skip a needed shuffle in a later join; keep unions plainly partitioned.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 

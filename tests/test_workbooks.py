@@ -173,3 +173,23 @@ def test_cell_export_writes_whole_files_only(spark):
     write_cell_workbooks(cells, out, "report").collect()
     write_cell_workbooks(cells, out, "report").collect()   # a rerun replaces the file
     assert sorted(os.listdir(out)) == ["k.xlsx"]
+
+
+def test_large_reports_split_into_parts(spark):
+    from tallyspark.sinks.workbooks import write_template_workbooks
+    # made-up report rows, five per report
+    df = spark.createDataFrame([("A", i, f"t{i}") for i in range(5)], "report string, i bigint, t string")
+    out = tempfile.mkdtemp(prefix="parts-")
+    cells = table_layout(df, ["i", "t"], ["report"], order_by=["i"]).withColumn("sheet_idx", F.lit(0))
+    manifest = sorted(map(tuple, write_cell_workbooks(cells, out, "report", max_rows=2).collect()))
+    assert manifest == [("A", "A.xlsx", 1, 2), ("A", "A_part2.xlsx", 1, 2), ("A", "A_part3.xlsx", 1, 1)]
+    third = xlsx.decode(open(os.path.join(out, "A_part3.xlsx"), "rb").read()).sheets[0]
+    got = {(c.row, c.col): (c.text, c.num) for c in third.cells}
+    assert got[(1, 1)] == ("i", None) and got[(2, 1)] == (None, 4.0)
+    template = xlsx.encode([xlsx.NewSheet("Sheet1", [(1, 1, "string", "label", None, None, None)])])
+    placed = place_cells(df, ["i", "t"], ["report"], order_by=["i"])
+    rows = sorted(map(tuple, write_template_workbooks(placed, template, out, "report", lambda r: f"{r}_t.xlsx",
+                                                       2, max_rows=2).collect()))
+    assert [r[1] for r in rows] == ["A_t.xlsx", "A_t_part2.xlsx", "A_t_part3.xlsx"]
+    last = xlsx.decode(open(os.path.join(out, "A_t_part3.xlsx"), "rb").read()).sheets[0]
+    assert {(c.row, c.col): c.num for c in last.cells if c.num is not None} == {(4, 5): 4.0}
