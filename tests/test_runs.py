@@ -90,3 +90,20 @@ def test_batch_statuses(spark):
     assert cells[(1, 2)] == ("2026-03-20 00:00:00", None)
     assert cells[(4, 5)] == (None, 1.0) and cells[(5, 6)] == ("b", None)
     assert spark.table("sink_table").count() == 2
+
+
+def test_batch_fails_scripts_sharing_an_output_name(spark):
+    """Two made-up scripts that match the same template both fail, and nothing is written."""
+    work = tempfile.mkdtemp(prefix="batch-")
+    spark.createDataFrame([(1,)], "id bigint").createOrReplaceTempView("one_row")
+    scripts = spark.createDataFrame([
+        ("scripts", "sales_a.sql", "SELECT id FROM one_row"),
+        ("scripts", "sales_b.sql", "SELECT id FROM one_row"),
+    ], "folder string, file_name string, content string").withColumn("path", F.concat_ws("/", "folder", "file_name"))
+    from tallyspark.sinks import xlsx
+    template = xlsx.encode([xlsx.NewSheet("一览表", [])])
+    templates = spark.createDataFrame([("sales.xlsx", template)], "file_name string, content binary")
+    outcomes = runs.run_batch(spark, scripts, templates, dt.datetime(2026, 3, 20), f"{work}/out")
+    assert sorted((o.script, o.status) for o in outcomes) == [("sales_a", "failed"), ("sales_b", "failed")]
+    assert all("sales_20260320.xlsx" in o.error for o in outcomes)
+    assert not os.path.exists(f"{work}/out")
