@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.calendar import month_start, parse_day, ts_literal, week_start
 from tallyspark.functions.text import lower_trim, lower_trim_nullif_empty
-from tallyspark.operators.deliveries import latest_by_key
-from tallyspark.plans.common import LATEST_CTE, MONEY, PAID_CTE, money_sum, paid_payments, tables
+from tallyspark.plans.common import LATEST_CTE, PAID_CTE, money_sum, paid_payments, tables
 
 SNAPSHOT_COLUMNS = ["member_id", "member_no", "nickname", "gender", "city", "level",
                     "signup_at", "birth_date", "referrer_id"]

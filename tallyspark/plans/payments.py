@@ -21,11 +21,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.calendar import (date_literal, hours_between, iso_weekday, month_start,
-                                           parse_day, ts_literal, week_start)
+from tallyspark.functions.calendar import (hours_between, iso_weekday, month_start, parse_day, ts_literal,
+                                           week_start)
 from tallyspark.functions.records import record_struct
 from tallyspark.functions.text import lower_trim, upper_trim
-from tallyspark.operators.deliveries import latest_by_key, latest_payments
+from tallyspark.operators.deliveries import latest_payments
 from tallyspark.operators.joins import bounded_broadcast, join_on_keys
 from tallyspark.operators.ranks import exact_median
 from tallyspark.plans.common import LATEST_CTE, MONEY, PAID_CTE, money_sum, paid_payments, safe_ratio, tables

@@ -15,7 +15,6 @@ from tallyspark.sinks import xlsx
 from tallyspark.sinks.workbooks import write_cell_workbooks
 from tallyspark.sources.tables import read_table
 from tallyspark.sources.workbooks import decode_workbooks, unreadable_workbooks, workbook_sheets
-from tests.compare import data_dir
 
 
 def _raw_cell_count(data: bytes) -> int:
