@@ -20,16 +20,20 @@ def latest_payments_table(payments: DataFrame) -> DataFrame:
     return latest_payments(payments, cols).withColumn("week_start", week_start("created_at"))
 
 
-def load_latest_payments(spark: SparkSession, root: str, target: str) -> DataFrame:
+def load_latest_payments(spark: SparkSession, root: str, target: str,
+                         max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write the payments base table to ``target``, partitioned by week_start.
 
     Fails before writing if the stored files' schema differs from the
-    declared one.  A rerun replaces the table.  Rows are clustered by week
-    before the write so each task writes few week folders.
+    declared one.  A rerun replaces the table.  The write goes straight
+    from the dedup's partitions: each task sorts its rows by week and
+    writes one file per week it holds (split at ``max_records_per_file``),
+    so no week is ever funnelled through a single task.
     """
     payments = read_table(spark, root, "payments", strict=True)
     table = latest_payments_table(payments)
-    (table.repartition("week_start").write.mode("overwrite").partitionBy("week_start").parquet(target))
+    (table.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+          .partitionBy("week_start").parquet(target))
     return spark.read.parquet(target)
 
 
