@@ -41,7 +41,7 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den.cast("double") != 0, num.cast("double") / den.cast("double"))
 
 
-# DuckDB building blocks for the oracle SQL of each report.
+# DuckDB building blocks for the statements that the tests compare each report with.
 LATEST_CTE = ("latest AS (SELECT * FROM payments QUALIFY row_number() OVER "
               "(PARTITION BY payment_id ORDER BY ingested_at DESC) = 1)")
 PAID_CTE = "paid AS (SELECT * FROM latest WHERE lower(trim(status)) = 'paid')"

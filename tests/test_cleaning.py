@@ -65,7 +65,7 @@ def test_date_and_case_rules(spark):
     assert [tuple(r) for r in out] == [("STRASSE", "éà"), ("增长率", None)]
 
 
-def test_reference_examples(spark):
+def test_worked_examples(spark):
     people = spark.createDataFrame([("Alice", "25", 85.5), ("Bob", "30", 92.3)],
                                    "name string, age string, score double")
     out = apply_transforms(people, {"age": "int", "name": "upper", "nosuch": "int", "score": "title"})
