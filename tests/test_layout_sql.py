@@ -13,6 +13,8 @@ CASES = [
     (layouts.import_summary_workbook, layouts.IMPORT_SUMMARY_WORKBOOK_SQL),
     (cleaning.transform_lower, cleaning.TRANSFORM_LOWER_SQL),
     (runs.sql_file_query, runs.SQL_FILE_QUERY_SQL),
+    (runs.sql_query, runs.SQL_QUERY_SQL),
+    (runs.sql_as_of, runs.SQL_AS_OF_SQL),
     (loads.payments_latest_load, loads.PAYMENTS_LATEST_LOAD_SQL),
     (weekly.late_week_repair, weekly.LATE_WEEK_REPAIR_SQL),
 ]
