@@ -11,6 +11,10 @@ CASES = [
     (layouts.table_layout, layouts.TABLE_LAYOUT_SQL),
     (layouts.column_widths, layouts.COLUMN_WIDTHS_SQL),
     (layouts.import_summary_workbook, layouts.IMPORT_SUMMARY_WORKBOOK_SQL),
+    (layouts.number_formats, layouts.NUMBER_FORMATS_SQL),
+    (layouts.styled_workbook_sink, layouts.STYLED_WORKBOOK_SINK_SQL),
+    (layouts.template_workbook_sink, layouts.TEMPLATE_WORKBOOK_SINK_SQL),
+    (layouts.multi_sheet_sink, layouts.MULTI_SHEET_SINK_SQL),
     (cleaning.transform_lower, cleaning.TRANSFORM_LOWER_SQL),
     (runs.sql_file_query, runs.SQL_FILE_QUERY_SQL),
     (runs.sql_query, runs.SQL_QUERY_SQL),
