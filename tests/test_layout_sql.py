@@ -12,6 +12,7 @@ CASES = [
     (layouts.column_widths, layouts.COLUMN_WIDTHS_SQL),
     (layouts.import_summary_workbook, layouts.IMPORT_SUMMARY_WORKBOOK_SQL),
     (layouts.number_formats, layouts.NUMBER_FORMATS_SQL),
+    (layouts.bundle_sheets, layouts.BUNDLE_SHEETS_SQL),
     (layouts.styled_workbook_sink, layouts.STYLED_WORKBOOK_SINK_SQL),
     (layouts.template_workbook_sink, layouts.TEMPLATE_WORKBOOK_SINK_SQL),
     (layouts.multi_sheet_sink, layouts.MULTI_SHEET_SINK_SQL),
