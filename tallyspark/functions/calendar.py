@@ -45,13 +45,38 @@ def date_literal(value: str | dt.date) -> Column:
 
 
 def hours_between(later: Column | str, earlier: Column | str) -> Column:
-    """(later - earlier) in hours as a double, exact to the microsecond."""
+    """(later - earlier) in hours as a double, exact to the microsecond.
+
+    Computed on the wall-clock values, whatever the session time zone, so a
+    daylight-saving change between the two instants does not shift it.
+    """
     later = F.col(later) if isinstance(later, str) else later
     earlier = F.col(earlier) if isinstance(earlier, str) else earlier
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", earlier, later)
     return micros.cast("double") / F.lit(3_600_000_000.0)
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to the wall-clock value ``ts``, zone-free."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", ts_literal(EPOCH), ts)
+
+
+def from_wall_micros(us: Column | str) -> Column:
+    """The wall-clock timestamp (TIMESTAMP_NTZ) ``us`` microseconds after 1970-01-01 00:00."""
+    us = F.col(us) if isinstance(us, str) else us
+    return F.timestamp_add("MICROSECOND", us, ts_literal(EPOCH))
+
+
+def as_instant(ts: Column | str) -> Column:
+    """The wall-clock value read as a UTC instant (TIMESTAMP), for event-time watermarks;
+    the same for every session time zone."""
+    return F.timestamp_micros(wall_micros(ts))
+
+
 def parse_day(value: str | dt.date | dt.datetime) -> dt.datetime:
     """Python datetime for a run-date parameter given as text or date."""
     if isinstance(value, dt.datetime):

@@ -695,15 +695,15 @@ def weekly_backfill(spark: SparkSession, root: str, start: str = "2025-01-13 09:
     first, last = run_times(start, end, weekday, at)
     paid = paid_payments(payments, ["payment_id", "shop_id", "amount", "created_at"])
     period_us = period_days * 86_400_000_000
-    first_us = int((first - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
-    t = F.unix_micros(F.col("created_at").cast("timestamp"))
-    # index of the first run strictly after created_at
-    k0 = F.floor((t - F.lit(first_us)) / F.lit(period_us)) + 1
+    anchor = ts_literal(first)
+    # index of the first scheduled run strictly after created_at, counted from
+    # the first run; wall-clock arithmetic, independent of the session zone
+    since_first = F.timestamp_diff("MICROSECOND", anchor, F.col("created_at"))
+    k0 = F.floor(since_first / F.lit(period_us)) + 1
     n_runs = -(-lookback_days // period_days)
     ks = F.sequence(k0, k0 + F.lit(n_runs - 1))
     runs = paid.select("shop_id", "amount", "created_at", F.explode(ks).alias("k"))
-    run_us = F.lit(first_us) + F.col("k") * F.lit(period_us)
-    runs = runs.withColumn("run_at", F.timestamp_micros(run_us).cast("timestamp_ntz"))
+    runs = runs.withColumn("run_at", F.timestamp_add("MICROSECOND", F.col("k") * F.lit(period_us), anchor))
     runs = runs.where((F.col("run_at") >= ts_literal(first)) & (F.col("run_at") <= ts_literal(last))
                       & (F.col("created_at") >= F.col("run_at") - F.expr(f"INTERVAL {lookback_days} DAYS")))
     per_shop = runs.groupBy("run_at", "shop_id").agg(

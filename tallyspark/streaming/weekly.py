@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tallyspark.functions.calendar import week_start
+from tallyspark.functions.calendar import as_instant, from_wall_micros, wall_micros, week_start
 from tallyspark.functions.text import status_is
 from tallyspark.plans.common import MONEY
 from tallyspark.session import ship_package
@@ -34,9 +34,11 @@ from tallyspark.sources.tables import schema_of
 WEEK_OFFSET = "9 hours"          # weeks start Monday 09:00
 LATENESS = "1 hour"              # deliveries count until the week's end plus this
 
-PARTIAL_SCHEMA = ("week_start timestamp, n bigint, n_paid bigint, cents bigint, last_arrival timestamp, "
-                  "close_at timestamp")
-OUTPUT_SCHEMA = "week_start timestamp, n_deliveries bigint, n_paid bigint, paid_cents bigint"
+# Weeks and close instants travel as wall-clock microseconds (zone-free); only
+# the arrival column is an instant, because watermarks need one.
+PARTIAL_SCHEMA = ("week_us bigint, n bigint, n_paid bigint, cents bigint, last_arrival timestamp, "
+                  "close_us bigint")
+OUTPUT_SCHEMA = "week_us bigint, n_deliveries bigint, n_paid bigint, paid_cents bigint"
 STATE_SCHEMA = "n bigint, n_paid bigint, cents bigint"
 
 
@@ -58,7 +60,7 @@ def counted_deliveries(payments: DataFrame, offset: str = WEEK_OFFSET, lateness:
 
 
 #: Week key of heartbeat rows, which only carry arrival progress.
-HEARTBEAT_WEEK = pd.Timestamp("1970-01-01")
+HEARTBEAT_WEEK = -(2 ** 62)
 
 
 def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,26 +76,26 @@ def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(parts)
     latest = pdf["last_arrival"].max()
     counted = pdf[pdf["in_time"]].copy()
-    cols = ["week_start", "n", "n_paid", "cents", "last_arrival", "close_at"]
+    cols = ["week_us", "n", "n_paid", "cents", "last_arrival", "close_us"]
     if counted.empty:
-        yield pd.DataFrame({"week_start": [HEARTBEAT_WEEK], "n": [0], "n_paid": [0], "cents": [0],
-                            "last_arrival": [latest], "close_at": [HEARTBEAT_WEEK]})[cols]
+        yield pd.DataFrame({"week_us": [HEARTBEAT_WEEK], "n": [0], "n_paid": [0], "cents": [0],
+                            "last_arrival": [latest], "close_us": [HEARTBEAT_WEEK]})[cols]
         return
     counted["cents"] = counted["cents"].fillna(0).astype("int64")
-    grouped = counted.groupby("week_start", sort=False).agg(
-        n=("n", "sum"), n_paid=("n_paid", "sum"), cents=("cents", "sum"), close_at=("close_at", "max"))
+    grouped = counted.groupby("week_us", sort=False).agg(
+        n=("n", "sum"), n_paid=("n_paid", "sum"), cents=("cents", "sum"), close_us=("close_us", "max"))
     grouped["last_arrival"] = latest
     yield grouped.reset_index()[cols]
 
 
 def _close_weeks(key, pdfs: Iterator[pd.DataFrame], state):
     """Accumulate a week's partial totals; emit them once when the week times out."""
-    if pd.Timestamp(key[0]) == HEARTBEAT_WEEK:
+    if int(key[0]) == HEARTBEAT_WEEK:
         return
     if state.hasTimedOut:
         n, n_paid, cents = state.get
         state.remove()
-        yield pd.DataFrame({"week_start": [key[0]], "n_deliveries": [n], "n_paid": [n_paid],
+        yield pd.DataFrame({"week_us": [int(key[0])], "n_deliveries": [n], "n_paid": [n_paid],
                             "paid_cents": [cents]})
     else:
         n, n_paid, cents = state.get if state.exists else (0, 0, 0)
@@ -102,30 +104,31 @@ def _close_weeks(key, pdfs: Iterator[pd.DataFrame], state):
             n += int(pdf["n"].sum())
             n_paid += int(pdf["n_paid"].sum())
             cents += int(pdf["cents"].sum())
-            close = pdf["close_at"].max()
+            close = int(pdf["close_us"].max())
         state.update((n, n_paid, cents))
         if close is not None:
-            # the week closes once the arrival watermark reaches its close instant
-            state.setTimeoutTimestamp(int(pd.Timestamp(close).timestamp() * 1000) - 1)
+            # the week closes once the arrival watermark (milliseconds) reaches its
+            # close instant, a whole hour
+            state.setTimeoutTimestamp(close // 1000 - 1)
 
 
 def weekly_totals_stream(deliveries: DataFrame, offset: str = WEEK_OFFSET, lateness: str = LATENESS) -> DataFrame:
     """Streaming plan: closed weeks' totals (week_start, n_deliveries, n_paid, paid_amount)."""
     ship_package(deliveries.sparkSession)
     rows = counted_deliveries(deliveries, offset, lateness).select(
-        F.col("week_start").cast("timestamp").alias("week_start"), F.lit(1).cast("bigint").alias("n"),
+        wall_micros("week_start").alias("week_us"), F.lit(1).cast("bigint").alias("n"),
         F.col("paid").cast("bigint").alias("n_paid"),
         (F.coalesce(F.col("paid_amount"), F.lit(0)) * 100).cast("bigint").alias("cents"),
-        F.col("ingested_at").cast("timestamp").alias("last_arrival"),
-        F.col("close_at").cast("timestamp").alias("close_at"), "in_time")
+        as_instant("ingested_at").alias("last_arrival"),
+        wall_micros("close_at").alias("close_us"), "in_time")
     partial = rows.mapInPandas(_combine, PARTIAL_SCHEMA).withWatermark("last_arrival", "0 seconds")
-    closed = partial.groupBy("week_start").applyInPandasWithState(
+    closed = partial.groupBy("week_us").applyInPandasWithState(
         _close_weeks, OUTPUT_SCHEMA, STATE_SCHEMA, "Append", GroupStateTimeout.EventTimeTimeout)
     return closed
 
 
 def _weekly_output(df: DataFrame) -> DataFrame:
-    return df.select(F.col("week_start").cast("timestamp_ntz").alias("week_start"), "n_deliveries", "n_paid",
+    return df.select(from_wall_micros("week_us").alias("week_start"), "n_deliveries", "n_paid",
                      (F.col("paid_cents").cast("decimal(22,0)") / 100).cast(MONEY).alias("paid_amount"))
 
 

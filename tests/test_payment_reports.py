@@ -36,3 +36,18 @@ def test_matches_duckdb(spark, scale, query, sql):
     from tests.compare import data_dir
     root = data_dir(scale)
     assert_same(query(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("query,sql", [
+    (P.late_arrival_summary, P.LATE_ARRIVAL_SUMMARY_SQL),
+    (P.weekly_backfill, P.WEEKLY_BACKFILL_SQL),
+    (P.refund_delay_stats, P.REFUND_DELAY_STATS_SQL),
+    (P.unpaid_aging, P.UNPAID_AGING_SQL),
+], ids=["late_arrival_summary", "weekly_backfill", "refund_delay_stats", "unpaid_aging"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, query, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(query(spark, sf001), duck(sf001), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

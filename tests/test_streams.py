@@ -108,3 +108,23 @@ def test_late_week_repair_replaces_streamed_weeks(spark):
     fixed = {r["week_start"]: tuple(r)[1:] for r in weekly.repair_weekly_table(spark, streamed, differs).collect()}
     assert fixed[T0] == (2, 2, Decimal("20.00"))
     assert fixed[week2] == (1, 1, Decimal("10.00"))
+
+
+def test_weekly_stream_does_not_depend_on_the_session_time_zone(spark):
+    h = dt.timedelta(hours=1)
+    d = dt.timedelta(days=1)
+    week2 = T0 + 7 * d
+    rows = [[_payment(1, T0 + h, T0 + 2 * h), _payment(2, week2 + h / 2, week2 + h / 2)],
+            [_payment(3, T0 + 2 * d, week2 + h - dt.timedelta(microseconds=1)),     # last instant in time
+             _payment(4, week2 + d, week2 + h)]]                                     # closes week 1
+    root = tempfile.mkdtemp(prefix="weekly-tz-")
+    src, out, ckpt = (os.path.join(root, n) for n in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    _write_files(spark, src, rows, schema_of("payments"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        result = [tuple(r) for r in weekly.run_weekly_stream(spark, src, out, ckpt).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert result == [(T0, 2, 2, Decimal("20.00"))]
