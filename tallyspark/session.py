@@ -114,3 +114,22 @@ def ship_package(spark: SparkSession) -> None:
         f.write(buf.getvalue())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                min_partitions: int = 200) -> dict[str, str]:
+    """Shuffle and scan settings sized for ``input_bytes`` of input.
+
+    About one shuffle partition per ``partition_bytes`` of input as the
+    starting count (adaptive execution then coalesces small ones and splits
+    skewed ones), and scan splits of twice that size.  At 100 TB this gives
+    roughly 400,000 initial shuffle partitions of 256 MB.
+    """
+    n = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(2 * partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }

@@ -52,3 +52,11 @@ def test_strict_read_accepts_the_declared_schema(spark, sf001):
     assert read_table(spark, sf001, "payments", strict=True).columns[0] == "payment_id"
     df = apply_transforms(read_table(spark, sf001, "member_import"), {"age": "int"})
     assert dict(df.dtypes)["age"] == "bigint"
+
+
+def test_sizing_conf_scales_with_input():
+    from tallyspark.session import sizing_conf
+    small = sizing_conf(10 * 1024 ** 2)
+    large = sizing_conf(100 * 1024 ** 4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert large["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
