@@ -192,3 +192,22 @@ def test_large_reports_split_into_parts(spark):
     assert [r[1] for r in rows] == ["A_t.xlsx", "A_t_part2.xlsx", "A_t_part3.xlsx"]
     last = xlsx.decode(open(os.path.join(out, "A_t_part3.xlsx"), "rb").read()).sheets[0]
     assert {(c.row, c.col): c.num for c in last.cells if c.num is not None} == {(4, 5): 4.0}
+
+
+def test_numbering_spreads_a_large_report_over_partitions(spark):
+    from tallyspark.operators.layout import numbered
+    # made-up rows: one report far larger than the others, values in shuffled order
+    import random
+    rnd = random.Random(3)
+    rows = [("big", rnd.random()) for _ in range(5000)] + [(f"s{i}", rnd.random()) for i in range(30)]
+    rows += [(None, 0.5), (None, 0.25)]
+    df = spark.createDataFrame(rows, "report string, v double").repartition(9)
+    out = numbered(df.orderBy("report", "v"), "i", ["report"])
+    got = {}
+    for r in out.collect():
+        got.setdefault(r["report"], []).append((r["i"], r["v"]))
+    for key, items in got.items():
+        items.sort()
+        assert [i for i, _ in items] == list(range(len(items))), key
+        assert [v for _, v in items] == sorted(v for _, v in items), key
+    assert len(got["big"]) == 5000 and len(got[None]) == 2
