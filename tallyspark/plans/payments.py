@@ -27,7 +27,7 @@ from tallyspark.functions.records import record_struct
 from tallyspark.functions.text import lower_trim, upper_trim
 from tallyspark.operators.deliveries import latest_payments
 from tallyspark.operators.joins import bounded_broadcast, join_on_keys
-from tallyspark.operators.ranks import exact_median
+from tallyspark.operators.ranks import exact_median, rank_positions
 from tallyspark.plans.common import LATEST_CTE, MONEY, PAID_CTE, money_sum, paid_payments, safe_ratio, tables
 
 DEFAULT_RUN_DATE = "2026-03-23"
@@ -176,17 +176,22 @@ FROM w LEFT JOIN r USING (payment_id) GROUP BY 1
 def shop_rank_in_segment(spark: SparkSession, root: str) -> DataFrame:
     """Rank of every shop within its segment by total paid amount (ties share a rank).
 
-    The window runs over the shop dimension (one row per shop), not over
-    payments; its largest partition is one segment's shops.
+    rank = 1 + the number of shops of the segment with a greater amount,
+    read from ``operators.ranks``: per distinct amount it knows how many
+    shops lie below, so even a segment holding most shops is ranked by many
+    tasks, never sorted whole in one window partition.
     """
     payments, shops = tables(spark, root, "payments", "shops")
     paid = paid_payments(payments, ["payment_id", "shop_id", "amount"])
     per_shop = paid.groupBy("shop_id").agg(F.sum("amount").alias("amt"))
     all_shops = shops.select("shop_id", upper_trim("segment").alias("segment"))
     ranked = (all_shops.join(per_shop, "shop_id", "left")
-                       .withColumn("amount", F.coalesce("amt", F.lit(0)).cast(MONEY)))
-    w = Window.partitionBy("segment").orderBy(F.col("amount").desc())
-    return ranked.select("shop_id", "segment", "amount", F.rank().over(w).cast("int").alias("rank"))
+                       .withColumn("amount", F.coalesce("amt", F.lit(0)).cast(MONEY))
+                       .withColumn("v", F.col("amount").cast("double")))
+    positions = rank_positions(ranked, ["segment"], "v")
+    greater = positions.select("segment", "v", (F.col("n") - F.col("below") - F.col("w")).alias("greater"))
+    out = join_on_keys(ranked, greater, ["segment", "v"])
+    return out.select("shop_id", "segment", "amount", (F.col("greater") + 1).cast("int").alias("rank"))
 
 
 SHOP_RANK_IN_SEGMENT_SQL = f"""
