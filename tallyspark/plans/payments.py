@@ -173,21 +173,31 @@ FROM w LEFT JOIN r USING (payment_id) GROUP BY 1
 # shop_rank_in_segment
 # --------------------------------------------------------------------------
 
-def shop_rank_in_segment(spark: SparkSession, root: str) -> DataFrame:
+#: Largest segment (in shops) that is ranked with a single window partition.
+WINDOW_MAX_ROWS = 5_000_000
+
+
+def shop_rank_in_segment(spark: SparkSession, root: str, window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
     """Rank of every shop within its segment by total paid amount (ties share a rank).
 
-    rank = 1 + the number of shops of the segment with a greater amount,
-    read from ``operators.ranks``: per distinct amount it knows how many
-    shops lie below, so even a segment holding most shops is ranked by many
-    tasks, never sorted whole in one window partition.
+    rank = 1 + the number of shops of the segment with a greater amount.
+    The largest segment is measured on the shop table first.  Within
+    ``window_max_rows`` a plain ``rank()`` window is used; beyond it the rank
+    comes from ``operators.ranks``, which knows per distinct amount how many
+    shops lie below, so a segment holding most shops is ranked by many tasks
+    instead of being sorted whole in one window partition.
     """
     payments, shops = tables(spark, root, "payments", "shops")
     paid = paid_payments(payments, ["payment_id", "shop_id", "amount"])
     per_shop = paid.groupBy("shop_id").agg(F.sum("amount").alias("amt"))
     all_shops = shops.select("shop_id", upper_trim("segment").alias("segment"))
+    largest = all_shops.groupBy("segment").count().agg(F.max("count")).first()[0] or 0
     ranked = (all_shops.join(per_shop, "shop_id", "left")
-                       .withColumn("amount", F.coalesce("amt", F.lit(0)).cast(MONEY))
-                       .withColumn("v", F.col("amount").cast("double")))
+                       .withColumn("amount", F.coalesce("amt", F.lit(0)).cast(MONEY)))
+    if largest <= window_max_rows:
+        w = Window.partitionBy("segment").orderBy(F.col("amount").desc())
+        return ranked.select("shop_id", "segment", "amount", F.rank().over(w).cast("int").alias("rank"))
+    ranked = ranked.withColumn("v", F.col("amount").cast("double"))
     positions = rank_positions(ranked, ["segment"], "v")
     greater = positions.select("segment", "v", (F.col("n") - F.col("below") - F.col("w")).alias("greater"))
     out = join_on_keys(ranked, greater, ["segment", "v"])

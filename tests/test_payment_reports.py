@@ -51,3 +51,8 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, query, sql
         assert_same(query(spark, sf001), duck(sf001), sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_rank_in_segment_without_a_window_matches(spark, sf001):
+    """The distributed ranking (used for segments beyond the window bound) gives the same ranks."""
+    assert_same(P.shop_rank_in_segment(spark, sf001, window_max_rows=0), duck(sf001), P.SHOP_RANK_IN_SEGMENT_SQL)
