@@ -73,9 +73,6 @@ def read_dedup_table(spark: SparkSession, output_dir: str) -> DataFrame:
 # member_updates_stream_upsert
 # --------------------------------------------------------------------------
 
-STATE_COLUMNS = SNAPSHOT_COLUMNS + ["applied_at", "applied_id", "deleted"]
-
-
 def initial_snapshot(members: DataFrame) -> DataFrame:
     """The snapshot table before any change: members with no applied change."""
     return members.select(*SNAPSHOT_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("applied_at"),
