@@ -770,3 +770,30 @@ k AS (SELECT *, lag(status) OVER (PARTITION BY payment_id ORDER BY ingested_at)
 SELECT from_status, status AS to_status, count(*) AS n_transitions, count(DISTINCT payment_id) AS n_payments
 FROM k WHERE from_status IS NOT NULL GROUP BY ALL
 """
+
+
+# --------------------------------------------------------------------------
+# currency_mix_weekly
+# --------------------------------------------------------------------------
+
+def currency_mix_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Paid payments and amounts per business week and currency (trimmed, upper case).
+
+    Amounts are stored unconverted, so a week that mixes currencies cannot be
+    summed into one total; this report shows where that happens.  share is the
+    currency's part of the week's paid payments (by count).
+    """
+    (payments,) = tables(spark, root, "payments")
+    paid = paid_payments(payments, ["payment_id", "currency", "amount", "created_at"])
+    mix = (paid.groupBy(week_start("created_at").alias("week_start"), upper_trim("currency").alias("currency"))
+               .agg(F.count(F.lit(1)).alias("n_payments"), money_sum("amount").alias("amount")))
+    total = F.sum("n_payments").over(Window.partitionBy("week_start"))
+    return mix.withColumn("share", F.col("n_payments").cast("double") / total)
+
+
+CURRENCY_MIX_WEEKLY_SQL = f"""
+WITH {LATEST_CTE}, {PAID_CTE},
+m AS (SELECT date_trunc('week', created_at)::DATE AS week_start, upper(trim(currency)) AS currency,
+             count(*) AS n_payments, coalesce(sum(amount), 0)::DECIMAL(22,2) AS amount FROM paid GROUP BY ALL)
+SELECT *, n_payments::DOUBLE / sum(n_payments) OVER (PARTITION BY week_start) AS share FROM m
+"""

@@ -27,6 +27,7 @@ CASES = [
     (P.distinct_payers_weekly, P.DISTINCT_PAYERS_WEEKLY_SQL),
     (P.weekly_backfill, P.WEEKLY_BACKFILL_SQL),
     (P.payment_status_transitions, P.PAYMENT_STATUS_TRANSITIONS_SQL),
+    (P.currency_mix_weekly, P.CURRENCY_MIX_WEEKLY_SQL),
 ]
 
 
