@@ -50,3 +50,13 @@ def test_snapshot_merge_twice_is_unchanged(spark, sf001, tmp_path):
     first = spark.read.parquet(version_path(table, 1))
     second = spark.read.parquet(version_path(table, 2))
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_latest_load_is_partitioned_by_week_and_replaced_on_rerun(spark, sf001, tmp_path):
+    import os
+    target = str(tmp_path / "payments_latest")
+    first = loads.load_latest_payments(spark, sf001, target).count()
+    second = loads.load_latest_payments(spark, sf001, target).count()
+    assert first == second == spark.read.parquet(f"{sf001}/payments.parquet").select("payment_id").distinct().count()
+    folders = [d for d in os.listdir(target) if d.startswith("week_start=")]
+    assert len(folders) > 50
