@@ -30,6 +30,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def ranged(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` dealt out in ranges of ``order``, with each row's range number in ``part``.
+
+    Kept as a checkpoint, since ranges are drawn from a sample: whoever numbers
+    or sums rows across ranges needs the same ranges each time.
+    """
+    return checkpointed(df.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id's text modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
