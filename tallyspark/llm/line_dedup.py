@@ -24,25 +24,30 @@ def _place(doc_id: Column, line: Column) -> Column:
     return (doc_id.cast("decimal(19,0)") * F.lit(PLACES).cast("decimal(11,0)") + line).cast("decimal(38,0)")
 
 
-def variant_keys(line: Column, parts: int) -> Column:
-    """Keys of a ``line``, given as the hashes of its words, and of its variants with one part deleted."""
-    n = F.size(line)
-    keys = [F.xxhash64(line)]
-    for length in (n, n - 1):
-        for j in range(parts):
-            before = F.floor(length * j / parts).cast("int")
-            after = (length - F.floor(length * (j + 1) / parts)).cast("int")
-            keys.append(F.xxhash64(F.slice(line, F.lit(1), before), F.slice(line, n - after + 1, after), before, after))
-    return F.array(*keys)
-
-
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``place`` and ``words`` (with single spaces between them) of every line; lines end with a line feed."""
-    lines = docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    blank = F.translate("content", "\t\v\f\r", "    ")
-    spaced = F.when(F.contains(blank, F.lit("  ")), F.regexp_replace(blank, " +", " ")).otherwise(blank)
+    """``place`` and ``line`` (with single spaces between its words) of every line; lines end with a line feed."""
+    lines = docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(text, "\n")).alias("number", "content"))
+    uneven = F.contains("content", F.lit("  "))
+    for space in "\t\v\f\r":
+        uneven = uneven | F.contains("content", F.lit(space))
+    even = F.when(uneven, F.regexp_replace("content", r"[\x20\x09-\x0D]+", " ")).otherwise(F.col("content"))
     return lines.where(F.col("id").isNotNull()).select(
-        _place(F.col("id"), F.col("line")).alias("place"), F.trim(spaced).alias("words"))
+        _place(F.col("id"), F.col("number")).alias("place"), F.trim(even).alias("line"))
+
+
+def variant_keys(lines: DataFrame, parts: int, min_words: int) -> DataFrame:
+    """``place`` and ``key`` of every line and of each of its variants with one part deleted."""
+    words = lines.select("place", F.split("line", " ").alias("words"))
+    # variant 0 is the line itself; then one for each part, and again as for one word less
+    variants = words.select("place", "words", F.size("words").alias("n"), F.explode(
+        F.when(F.size("words") >= min_words, F.lit(list(range(2 * parts + 1))))).alias("variant"))
+    length = F.col("n") - F.when(F.col("variant") > parts, 1).otherwise(0)
+    part = F.pmod(F.col("variant") - 1, F.lit(parts))
+    before = F.floor(length * part / parts).cast("int")
+    after = (length - F.floor(length * (part + 1) / parts)).cast("int")
+    shorter = F.xxhash64(F.slice("words", F.lit(1), before), F.slice("words", F.col("n") - after + 1, after),
+                         before, after)
+    return variants.select("place", F.when(F.col("variant") == 0, F.xxhash64("words")).otherwise(shorter).alias("key"))
 
 
 def near_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", parts: int = 5,
@@ -58,15 +63,13 @@ def near_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     number only, so that equal ones are one line.
     """
     lines = lines_of(docs, doc_id, text)
-    hashed = lines.select("place", F.transform(F.split("words", " "), lambda w: F.xxhash64(w)).alias("line"))
-    keys = hashed.select("place", F.explode(
-        F.when(F.size("line") >= min_words, variant_keys(F.col("line"), parts))).alias("key"))
+    keys = variant_keys(lines, parts, min_words)
     met = (keys.groupBy(F.col("key").alias("met")).agg(F.min("place").alias("first"), F.max("place").alias("last"))
            .where("first < last").drop("last"))
     matches = checkpointed(keys.join(met, (F.col("key") == F.col("met")) & (F.col("place") > F.col("first")))
                            .groupBy("place").agg(F.min("first").alias("first")))
     initials = lines.select(F.col("place").alias("at"), F.regexp_replace(
-        "words", "([^ ])[^ ]* ?", "$1").alias("initials"))
+        "line", "([^ ])[^ ]* ?", "$1").alias("initials"))
     ends = matches.select("place", "first", F.explode(F.array("place", "first")).alias("end"))
     pairs = (ends.join(initials, F.col("end") == F.col("at")).groupBy("place", "first")
              .agg(F.max(F.when(F.col("end") == F.col("place"), F.col("initials"))).alias("a"),
