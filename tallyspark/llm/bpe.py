@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import map_texts, table
+from tallyspark.llm.common import groups, map_texts, table
 from tallyspark.session import ship_package
 
 #: The published split pattern of the vocabulary: contractions, words, numbers, signs, spaces.
@@ -40,7 +40,10 @@ LATIN_PATTERN = (rf" ?[{LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{NUMBERS}]+| ?[^{SPAC
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 #: A task forgets its encoded pieces beyond this many; they are then encoded again.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 250_000
+
+#: Characters of text whose pieces are merged together.
+MERGED_CHARS = 8_000_000
 
 NONE = np.int32(2**31 - 1)
 
@@ -212,7 +215,8 @@ def _encoder(tokens, pattern: str):
         codec = _codec(tokens.value, pattern)
 
         def encode(texts: list[str | None]) -> list:
-            ids, sizes = codec.encode([t or "" for t in texts])
+            parts = [codec.encode(part) for _, part in groups([t or "" for t in texts], MERGED_CHARS)]
+            ids, sizes = (np.concatenate(x) for x in zip(*parts))
             return [pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(ids))]
         return encode
     return prepare
