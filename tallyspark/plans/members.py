@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions.calendar import month_start, parse_day, ts_literal, week_start
 from tallyspark.functions.text import lower_trim, lower_trim_nullif_empty
 from tallyspark.plans.common import LATEST_CTE, PAID_CTE, money_sum, paid_payments, tables
+from tallyspark.session import new_work_dir
+from tallyspark.sinks.versions import write_version
 
 SNAPSHOT_COLUMNS = ["member_id", "member_no", "nickname", "gender", "city", "level",
                     "signup_at", "birth_date", "referrer_id"]
@@ -62,7 +64,7 @@ def member_cohort_retention(spark: SparkSession, root: str, first_cohort: str =
                              .select("member_id", week_start("signup_at").alias("cohort_week")))
     sizes = cohort_members.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     last_offset = F.floor(F.datediff(F.lit(end), F.col("cohort_week")) / 7).cast("int")
-    grid = sizes.select("cohort_week", "cohort_size",
+    grid = sizes.where(F.col("cohort_week") <= F.lit(end)).select("cohort_week", "cohort_size",
                         F.explode(F.sequence(F.lit(0), last_offset)).alias("week_offset"))
     active_weeks = (_paid_by_member(payments)
                     .select("member_id", week_start("created_at").alias("pay_week")).distinct())
@@ -280,10 +282,14 @@ def merge_snapshot(members: DataFrame, changes: DataFrame) -> DataFrame:
     return out
 
 
-def member_snapshot_merge(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
-    """The member snapshot with the change feed applied up to ``cutoff`` (all changes by default)."""
+def member_snapshot_merge(spark: SparkSession, root: str, cutoff: str | None = None,
+                          table_dir: str | None = None) -> DataFrame:
+    """The member snapshot with the change feed applied up to ``cutoff`` (all changes by default),
+    written as a new version of the table at ``table_dir`` (by default a new work folder)."""
     members, updates = tables(spark, root, "members", "member_updates")
-    return merge_snapshot(members, last_changes(updates, cutoff))
+    merged = merge_snapshot(members, last_changes(updates, cutoff))
+    path = write_version(merged, table_dir or new_work_dir(spark, "member-snapshot"))
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 MEMBER_SNAPSHOT_MERGE_SQL = """

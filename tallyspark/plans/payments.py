@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.calendar import (hours_between, iso_weekday, month_start, parse_day, ts_literal,
                                            week_start)
+from tallyspark.functions.rules import strip_space
 from tallyspark.functions.records import record_struct
 from tallyspark.functions.text import lower_trim, upper_trim
 from tallyspark.operators.deliveries import latest_payments
@@ -475,9 +476,9 @@ FROM d GROUP BY payment_id HAVING sum(copies) > 1
 # --------------------------------------------------------------------------
 
 def refund_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Refunds and refunded amounts per reason, ignoring case and outer spaces."""
+    """Refunds and refunded amounts per reason, ignoring case and outer white space."""
     (refunds,) = tables(spark, root, "refunds")
-    r = lower_trim("reason")
+    r = F.lower(strip_space("reason"))
     reason = F.when(r.isNull() | (r == ""), F.lit("(none)")).otherwise(r)
     return refunds.groupBy(reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("n_refunds"), money_sum("amount").alias("amount"),
@@ -508,8 +509,11 @@ def device_channel_mix(spark: SparkSession, root: str) -> DataFrame:
     """Paid payments by device (from the JSON extra field) and normalised channel."""
     (payments,) = tables(spark, root, "payments")
     paid = paid_payments(payments, ["payment_id", "channel", "amount", "extra"])
-    parsed = paid.select(lower_trim("channel").alias("channel"), "amount", parse_extra().alias("x"))
-    return parsed.groupBy(F.col("x.device").alias("device"), "channel").agg(
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("extra"), "$.device", "variant"))
+    parsed = paid.select(lower_trim("channel").alias("channel"), "amount", parse_extra().alias("x"),
+                         (kind == "STRING").alias("named"))
+    device = F.when(F.col("named"), F.col("x.device"))
+    return parsed.groupBy(device.alias("device"), "channel").agg(
         F.count(F.lit(1)).alias("n_payments"), money_sum("amount").alias("amount"),
         F.count(F.when(F.col("x.coupon").isNotNull(), 1)).alias("with_coupon"))
 

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 #: Settings every session of this library should run with.
@@ -85,8 +86,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks on every executor.
 
-    Zips the package once per application into the work root and adds it
-    with ``addPyFile``; Spark then copies it to each executor.  Calls after
+    Zips the package once per application and adds it with ``addPyFile``; Spark then copies it to each executor.  Calls after
     the first are free.
     """
     import io
@@ -103,14 +103,9 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    from pyarrow import fs
-    target = f"{work_root(spark)}/pyfiles/tallyspark-{uuid.uuid4().hex[:8]}.zip"
-    try:
-        filesystem, path = fs.FileSystem.from_uri(target)
-    except Exception:
-        filesystem, path = fs.LocalFileSystem(), target
-    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(path) as f:
+    # Spark's own folder for added files, from which it serves them to the executors
+    target = os.path.join(SparkFiles.getRootDirectory(), f"tallyspark-{uuid.uuid4().hex[:8]}.zip")
+    with open(target, "wb") as f:
         f.write(buf.getvalue())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

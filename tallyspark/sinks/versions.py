@@ -10,18 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _filesystem(folder: str):
-    from pyarrow import fs
-    try:
-        return fs.FileSystem.from_uri(folder)
-    except Exception:
-        return fs.LocalFileSystem(), folder
+from tallyspark.storage import filesystem as filesystem_of
 
 
 def committed_versions(table_dir: str) -> list[int]:
     from pyarrow import fs
-    filesystem, base = _filesystem(table_dir)
+    filesystem, base = filesystem_of(table_dir)
     if filesystem.get_file_info(base).type != fs.FileType.Directory:
         return []
     out = []

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallyspark.session import ship_package
+from tallyspark.storage import filesystem as filesystem_of
 
 CATALOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("name", T.StringType()),
@@ -25,21 +26,13 @@ CATALOG_SCHEMA = T.StructType([
 _LISTING_SCHEMA = "path string, name string, stem string, uri string"
 
 
-def _filesystem(folder: str):
-    from pyarrow import fs
-    try:
-        return fs.FileSystem.from_uri(folder)
-    except Exception:
-        return fs.LocalFileSystem(), folder
-
-
 def list_folder(folder: str, extension: str) -> list[tuple[str, str, str, str]]:
     """(path, name, stem, uri) of files directly in ``folder`` whose name ends with ``extension``.
 
     ``path`` is ``folder/name`` as given; a missing folder gives no entries.
     """
     from pyarrow import fs
-    filesystem, base = _filesystem(folder)
+    filesystem, base = filesystem_of(folder)
     info = filesystem.get_file_info(base)
     if info.type != fs.FileType.Directory:
         return []
@@ -54,7 +47,7 @@ def list_folder(folder: str, extension: str) -> list[tuple[str, str, str, str]]:
 
 
 def _read_texts(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
-    filesystem, _ = _filesystem(folder)
+    filesystem, _ = filesystem_of(folder)
     for batch in batches:
         contents = []
         for uri in batch["uri"]:
@@ -79,5 +72,5 @@ def file_catalog(spark: SparkSession, folder: str, extension: str = ".sql",
     rows = [(f"{shown}/{name}", name, stem, uri) for _, name, stem, uri in listing]
     if not rows:
         return spark.createDataFrame([], CATALOG_SCHEMA)
-    paths = spark.createDataFrame(rows, _LISTING_SCHEMA).repartition(max(1, min(len(rows), 64)))
+    paths = spark.createDataFrame(rows, _LISTING_SCHEMA).repartition(len(rows))
     return paths.mapInPandas(lambda it: _read_texts(it, folder), CATALOG_SCHEMA)

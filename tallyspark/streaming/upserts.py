@@ -20,6 +20,7 @@ batches are done.
 
 from __future__ import annotations
 
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from tallyspark.operators.deliveries import first_payments
 from tallyspark.plans.members import SNAPSHOT_COLUMNS, distinct_changes
 from tallyspark.sinks.versions import read_latest, version_path, write_version
 from tallyspark.sources.tables import schema_of
+from tallyspark.storage import filesystem as filesystem_of
 
 # --------------------------------------------------------------------------
 # payments_dedup_stream
@@ -37,11 +39,10 @@ def _dedup_batch(spark: SparkSession, output_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = first_payments(batch)
         earlier = None
-        try:
+        filesystem, base = filesystem_of(output_dir)
+        if filesystem.get_file_info(base).type != FileType.NotFound:
             earlier = (spark.read.schema(schema_of("payments").add("batch", "long")).parquet(output_dir)
                             .where(F.col("batch") < batch_id).select("payment_id"))
-        except Exception:
-            earlier = None
         new = first if earlier is None else first.join(earlier, "payment_id", "left_anti")
         (new.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}"))
     return handle

@@ -159,6 +159,9 @@ def drain(query, timeout_s: float = 600.0) -> None:
         if query.exception() is not None:
             raise query.exception()
         time.sleep(0.2)
+    else:
+        query.stop()
+        raise TimeoutError(f"the stream's closing batch did not end within {timeout_s:.0f} s")
     query.stop()
 
 
