@@ -172,12 +172,12 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str
             yield pa.RecordBatch.from_arrays([pa.array(found, kind), batch.column(1)], names=["vector", "label"])
 
     found = sample.select("text", "label").mapInArrow(vectors, "vector map<string,double>, label int")
-    rows = found.orderBy("label", F.hash(F.array_sort(F.map_keys("vector")))).collect()
-    marked = [r for r in rows if r.vector]
-    plain = [r.label for r in rows if not r.vector]
+    marked = found.where(F.size("vector") > 0).orderBy(
+        "label", F.xxhash64(F.array_sort(F.map_entries("vector")))).collect()
+    plain = {r.label: r["count"] for r in found.where(F.size("vector") == 0).groupBy("label").count().collect()}
     examples.index([dict(sorted(r.vector.items())) for r in marked], [r.label for r in marked])
     examples.calibrate()
-    examples.without_terms = sum(plain) / (len(plain) + 1)
+    examples.without_terms = plain.get(1, 0) / (sum(plain.values()) + 1)
     return examples
 
 
