@@ -1,36 +1,10 @@
-"""Join helpers with explicit size checks."""
+"""Joins on keys where null equals null."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Default row bound under which a dimension side may be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it provably has at most ``max_rows`` rows, else ``df``.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading as
-    soon as the bound is exceeded.  Beyond the bound the plain frame is
-    returned and Spark shuffles both sides (with AQE re-planning at runtime).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def broadcast_or_fail(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """``broadcast(df)`` after proving it has at most ``max_rows`` rows.
-
-    For joins without equality keys, where the only other plan would pair
-    every row with every row, exceeding the bound is an error instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows; too many to test against every row")
-    return F.broadcast(df)
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where null equals null (null keys are groups of their own).

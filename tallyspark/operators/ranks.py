@@ -6,12 +6,11 @@ medians, exact quantiles, trimmed means and ranks follow as plain
 aggregations.
 
 How it scales: values are first counted per (group, value), combining
-map-side.  A mergeable quantile sketch (``percentile_approx``) then cuts each
-group's distinct values into ranges of about equal size, as many as the
-group needs, so a hot group is spread over many (group, bucket) window
-partitions instead of one.  Bucket totals give each bucket's offset (a tiny table), and a window
-within each bucket gives the local running count.  Nothing holds a whole
-group: the largest unit of work is one bucket of one group.
+map-side.  The counts are dealt out in ranges of (group, value) and kept in a
+checkpoint, so a hot group lies in many ranges.  Sums per group and range (a
+small table) give each range's offset, and a window within each range the
+local running count.  The largest unit of work is one range of one group,
+whose size follows the number of shuffle partitions.
 """
 
 from __future__ import annotations
@@ -26,49 +25,30 @@ from tallyspark.operators.joins import join_on_keys
 from tallyspark.session import ensure_checkpoint_dir
 
 
-def rank_positions(df: DataFrame, keys: Sequence[str], value: str | Column,
-                   max_buckets: int = 256, bucket_rows: int = 1_000_000) -> DataFrame:
-    """Columns: keys..., v (double), w (rows with v), below (rows < v), n (group rows).
+def rank_positions(df: DataFrame, keys: Sequence[str], value: str | Column, ranges: int | None = None) -> DataFrame:
+    """Columns: keys..., v (the value), w (rows with v), below (rows < v), n (group rows).
 
-    Null values are left out; null keys form their own groups.  A group is
-    split into about ``distinct values / bucket_rows`` value ranges (a power
-    of two, at most ``max_buckets``), so small groups stay whole and a hot
-    group is spread over many tasks.  The per-group tables (cuts, bucket
-    offsets) are joined plainly: adaptive execution broadcasts them when
-    their measured size is small and shuffles them otherwise.
+    Null values are left out; null keys form their own groups.  ``ranges`` sets
+    the number of ranges; by default Spark's shuffle settings do.
     """
     keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*keys, v.cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = vals.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("w"))
-
-    probs = [i / max_buckets for i in range(1, max_buckets)]
-    sketch = (counts.groupBy(*keys)
-                    .agg(F.percentile_approx("v", probs, 10 * max_buckets).alias("all_cuts"),
-                         F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")))
-    # buckets per group: a power of two covering d / bucket_rows, capped
-    wanted = F.greatest(F.lit(1.0), F.ceil(F.col("d") / F.lit(bucket_rows)).cast("double"))
-    n_buckets = F.least(F.lit(max_buckets), F.pow(F.lit(2), F.ceil(F.log2(wanted))).cast("int"))
-    step = (F.lit(max_buckets) / n_buckets).cast("int")
-    cuts = sketch.select(*keys, "n", F.filter("all_cuts", lambda c, i: (i + 1) % step == 0).alias("cuts"))
-    # The sketch's final merge depends on the order partial sketches arrive
-    # in, so the cuts are written once (one small row per group) and every
-    # later step reads the same bucket edges.
+    counts = (df.select(*keys, v.alias("v")).where(F.col("v").isNotNull())
+                .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("w")))
+    order = [F.col(k) for k in keys] + [F.col("v")]
+    dealt = counts.repartitionByRange(ranges, *order) if ranges else counts.repartitionByRange(*order)
+    # computed once: ranges are drawn from a sample, and every later step needs the same ones
     ensure_checkpoint_dir(df.sparkSession)
-    cuts = cuts.checkpoint(eager=True)
+    dealt = dealt.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
-    with_cuts = join_on_keys(counts, cuts, keys)
-    bucketed = with_cuts.select(
-        *keys, "v", "w", "n", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("b"))
-
-    totals = bucketed.groupBy(*keys, "b").agg(F.sum("w").alias("bw"))
-    by_group = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "b", F.coalesce(F.sum("bw").over(by_group), F.lit(0)).alias("off"))
-
-    in_bucket = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("local_below", F.coalesce(F.sum("w").over(in_bucket), F.lit(0)))
-    joined = join_on_keys(local, offsets, keys + ["b"])
-    return joined.select(*keys, "v", "w", (F.col("off") + F.col("local_below")).alias("below"), "n")
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (dealt.groupBy(*keys, "_range").agg(F.sum("w").alias("_rows"))
+                    .select(*keys, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+                            F.sum("_rows").over(Window.partitionBy(*keys)).alias("n")))
+    smaller = Window.partitionBy(*keys, "_range").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    local = dealt.withColumn("_below", F.coalesce(F.sum("w").over(smaller), F.lit(0)))
+    joined = join_on_keys(local, offsets, keys + ["_range"])
+    return joined.select(*keys, "v", "w", (F.col("_before") + F.col("_below")).alias("below"), "n")
 
 
 def rank_window_mean(positions: DataFrame, keys: Sequence[str],
@@ -85,7 +65,21 @@ def rank_window_mean(positions: DataFrame, keys: Sequence[str],
     return (positions.withColumn("ov", overlap)
                      .where(F.col("ov") > 0)
                      .groupBy(*keys)
-                     .agg((F.sum(F.col("v") * F.col("ov")) / F.sum("ov")).alias(name)))
+                     .agg((F.sum(F.col("v").cast("double") * F.col("ov")) / F.sum("ov")).alias(name)))
+
+
+def rank_quantile(positions: DataFrame, keys: Sequence[str], q: float, name: str) -> DataFrame:
+    """The ``q``-quantile per group, interpolated linearly between the two nearest values."""
+    at = F.lit(float(q)) * (F.col("n") - 1)
+    low, v = F.floor(at), F.col("v").cast("double")
+    high = F.least(low + 1, F.col("n") - 1)
+
+    def holds(rank: Column) -> Column:
+        return (F.col("below") <= rank) & (rank < F.col("below") + F.col("w"))
+
+    ends = positions.where(holds(low) | holds(high)).groupBy(*keys).agg(
+        F.max(F.when(holds(low), v)).alias("_a"), F.max(F.when(holds(high), v)).alias("_b"), F.max(at - low).alias("_f"))
+    return ends.select(*keys, (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_f")).alias(name))
 
 
 def median_bounds() -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:

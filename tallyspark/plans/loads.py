@@ -25,13 +25,13 @@ def load_latest_payments(spark: SparkSession, root: str, target: str,
     """Write the payments base table to ``target``, partitioned by week_start.
 
     Fails before writing if the stored files' schema differs from the
-    declared one.  A rerun replaces the table.  The write goes straight
-    from the dedup's partitions: each task sorts its rows by week and
-    writes one file per week it holds (split at ``max_records_per_file``),
-    so no week is ever funnelled through a single task.
+    declared one.  A rerun replaces the table.  Rows are rebalanced on the week
+    before the write: adaptive execution splits big weeks over several tasks
+    and puts small ones together, so each week gets few files and none is
+    funnelled through a single task.
     """
     payments = read_table(spark, root, "payments", strict=True)
-    table = latest_payments_table(payments)
+    table = latest_payments_table(payments).hint("rebalance", "week_start")
     (table.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
           .partitionBy("week_start").parquet(target))
     return spark.read.parquet(target)

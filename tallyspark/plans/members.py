@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.calendar import month_start, parse_day, ts_literal, week_start
+from tallyspark.functions.calendar import month_start, parse_day, ts_literal, wall_micros, week_start
 from tallyspark.functions.text import lower_trim, lower_trim_nullif_empty
+from tallyspark.operators.joins import join_on_keys
+from tallyspark.operators.ranks import rank_positions
 from tallyspark.plans.common import LATEST_CTE, PAID_CTE, money_sum, paid_payments, tables
 from tallyspark.session import new_work_dir
 from tallyspark.sinks.versions import write_version
@@ -354,3 +356,41 @@ SELECT date_trunc('week', created_at)::DATE AS week_start, lower(trim(level)) AS
        coalesce(sum(amount), 0)::DECIMAL(22,2) AS amount
 FROM x GROUP BY ALL
 """
+
+
+# --------------------------------------------------------------------------
+# member_rfm_scores
+# --------------------------------------------------------------------------
+
+def member_rfm_scores(spark: SparkSession, root: str, run_date: str = "2026-03-23") -> DataFrame:
+    """Scores from 1 to 5 of how recently, how often and how much each member paid before the run date.
+
+    A score is the fifth of all paying members that a member's value falls
+    into; equal values share a score.
+    """
+    (payments,) = tables(spark, root, "payments")
+    paid = paid_payments(payments, ["payment_id", "member_id", "amount", "created_at"])
+    paid = paid.where(F.col("member_id").isNotNull() & (F.col("created_at") < ts_literal(parse_day(run_date))))
+    per_member = paid.groupBy("member_id").agg(
+        F.max("created_at").alias("last_payment_at"), F.count(F.lit(1)).alias("n_payments"),
+        money_sum("amount").alias("amount"))
+    measures = {"recency": wall_micros("last_payment_at"), "frequency": F.col("n_payments"), "monetary": F.col("amount")}
+    values = per_member.select("*", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("measure"), c.cast("decimal(24,2)").alias("v"))
+        for name, c in measures.items()])).alias("m")).select(*per_member.columns, "m.*")
+    positions = rank_positions(values, ["measure"], "v")
+    scores = positions.select("measure", "v", (1 + F.floor(5 * F.col("below") / F.col("n"))).cast("int").alias("score"))
+    return join_on_keys(values, scores, ["measure", "v"]).groupBy(*per_member.columns).agg(
+        *[F.max(F.when(F.col("measure") == name, F.col("score"))).alias(name) for name in measures])
+
+
+MEMBER_RFM_SCORES_SQL = f"""
+WITH {LATEST_CTE}, {PAID_CTE},
+m AS (SELECT member_id, max(created_at) AS last_payment_at, count(*) AS n_payments,
+             coalesce(sum(amount), 0)::DECIMAL(22,2) AS amount
+      FROM paid WHERE member_id IS NOT NULL AND created_at < TIMESTAMP '2026-03-23' GROUP BY 1)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_payment_at) - 1) // count(*) OVER ())::INT AS recency,
+       (1 + 5 * (rank() OVER (ORDER BY n_payments) - 1) // count(*) OVER ())::INT AS frequency,
+       (1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER ())::INT AS monetary
+FROM m
+"""

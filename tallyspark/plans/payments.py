@@ -7,7 +7,8 @@ trimmed and lower-cased, is ``paid``.  Plans share one shape:
 1. dedup on payment_id (one shuffle, map-side combined);
 2. aggregate by (period, shop_id) before touching the shop dimension, so
    the join sees one row per shop and period instead of one per payment;
-3. join the size-checked shop dimension and finish the aggregation.
+3. join the shop dimension, which Spark broadcasts while its measured size is
+   small, and finish the aggregation.
 
 Windows only run over already aggregated rows (weeks x segments, weeks x
 shops), never over raw payments.  Each report has a DuckDB statement
@@ -27,7 +28,7 @@ from tallyspark.functions.rules import strip_space
 from tallyspark.functions.records import record_struct
 from tallyspark.functions.text import lower_trim, upper_trim
 from tallyspark.operators.deliveries import latest_payments
-from tallyspark.operators.joins import bounded_broadcast, join_on_keys
+from tallyspark.operators.joins import join_on_keys
 from tallyspark.operators.ranks import exact_median, rank_positions
 from tallyspark.plans.common import LATEST_CTE, MONEY, PAID_CTE, money_sum, paid_payments, safe_ratio, tables
 
@@ -35,9 +36,9 @@ DEFAULT_RUN_DATE = "2026-03-23"
 
 
 def shop_segments(shops: DataFrame, normalise: bool = True) -> DataFrame:
-    """shop_id -> segment (trimmed and upper-cased unless ``normalise`` is off), size-checked for broadcast."""
+    """shop_id -> segment (trimmed and upper-cased unless ``normalise`` is off)."""
     seg = upper_trim("segment") if normalise else F.col("segment")
-    return bounded_broadcast(shops.select("shop_id", seg.alias("segment")))
+    return shops.select("shop_id", seg.alias("segment"))
 
 
 def _by_period_and_shop(paid: DataFrame, period) -> DataFrame:
@@ -122,7 +123,7 @@ def shop_topk_weekly(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
                     .agg(money_sum("amount").alias("amount")))
     w = Window.partitionBy("week_start").orderBy(F.col("amount").desc(), F.col("shop_id").asc())
     top = per_shop.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    names = bounded_broadcast(shops.select("shop_id", "shop_name"))
+    names = shops.select("shop_id", "shop_name")
     return (top.join(names, "shop_id", "left")
                .select("week_start", F.col("rank").cast("int").alias("rank"), "shop_id", "shop_name", "amount"))
 
@@ -174,34 +175,22 @@ FROM w LEFT JOIN r USING (payment_id) GROUP BY 1
 # shop_rank_in_segment
 # --------------------------------------------------------------------------
 
-#: Largest segment (in shops) that is ranked with a single window partition.
-WINDOW_MAX_ROWS = 5_000_000
-
-
-def shop_rank_in_segment(spark: SparkSession, root: str, window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
+def shop_rank_in_segment(spark: SparkSession, root: str) -> DataFrame:
     """Rank of every shop within its segment by total paid amount (ties share a rank).
 
-    rank = 1 + the number of shops of the segment with a greater amount.
-    The largest segment is measured on the shop table first.  Within
-    ``window_max_rows`` a plain ``rank()`` window is used; beyond it the rank
-    comes from ``operators.ranks``, which knows per distinct amount how many
-    shops lie below, so a segment holding most shops is ranked by many tasks
-    instead of being sorted whole in one window partition.
+    rank = 1 + the number of shops of the segment with a greater amount, taken
+    from ``operators.ranks``, so a segment holding most shops is ranked by many
+    tasks.
     """
     payments, shops = tables(spark, root, "payments", "shops")
     paid = paid_payments(payments, ["payment_id", "shop_id", "amount"])
     per_shop = paid.groupBy("shop_id").agg(F.sum("amount").alias("amt"))
-    all_shops = shops.select("shop_id", upper_trim("segment").alias("segment"))
-    largest = all_shops.groupBy("segment").count().agg(F.max("count")).first()[0] or 0
-    ranked = (all_shops.join(per_shop, "shop_id", "left")
-                       .withColumn("amount", F.coalesce("amt", F.lit(0)).cast(MONEY)))
-    if largest <= window_max_rows:
-        w = Window.partitionBy("segment").orderBy(F.col("amount").desc())
-        return ranked.select("shop_id", "segment", "amount", F.rank().over(w).cast("int").alias("rank"))
-    ranked = ranked.withColumn("v", F.col("amount").cast("double"))
-    positions = rank_positions(ranked, ["segment"], "v")
-    greater = positions.select("segment", "v", (F.col("n") - F.col("below") - F.col("w")).alias("greater"))
-    out = join_on_keys(ranked, greater, ["segment", "v"])
+    ranked = (shops.select("shop_id", upper_trim("segment").alias("segment")).join(per_shop, "shop_id", "left")
+                   .select("shop_id", "segment", F.coalesce("amt", F.lit(0)).cast(MONEY).alias("amount")))
+    positions = rank_positions(ranked, ["segment"], "amount")
+    greater = positions.select("segment", F.col("v").alias("amount"),
+                               (F.col("n") - F.col("below") - F.col("w")).alias("greater"))
+    out = join_on_keys(ranked, greater, ["segment", "amount"])
     return out.select("shop_id", "segment", "amount", (F.col("greater") + 1).cast("int").alias("rank"))
 
 
@@ -279,8 +268,7 @@ def segment_city_rollup(spark: SparkSession, root: str, run_date: str = DEFAULT_
     paid = paid.where((F.col("created_at") >= ts_literal(d - dt.timedelta(days=7)))
                       & (F.col("created_at") < ts_literal(d)))
     per_shop = paid.groupBy("shop_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
-    dims = bounded_broadcast(shops.select("shop_id", upper_trim("segment").alias("segment"),
-                                          upper_trim("city").alias("city")))
+    dims = shops.select("shop_id", upper_trim("segment").alias("segment"), upper_trim("city").alias("city"))
     rolled = (per_shop.join(dims, "shop_id", "left")
                       .rollup("segment", "city")
                       .agg(F.grouping_id().alias("gid"), F.sum("n").alias("n_payments"),
@@ -540,7 +528,7 @@ def payments_after_shop_close(spark: SparkSession, root: str) -> DataFrame:
     """Data quality: payments made at a shop on or after its closing date."""
     payments, shops = tables(spark, root, "payments", "shops")
     latest = latest_payments(payments, ["payment_id", "shop_id", "created_at", "status", "amount"])
-    closed = bounded_broadcast(shops.where(F.col("closed_on").isNotNull()).select("shop_id", "closed_on"))
+    closed = shops.where(F.col("closed_on").isNotNull()).select("shop_id", "closed_on")
     return (latest.join(closed, "shop_id")
                   .where(F.to_date("created_at") >= F.col("closed_on"))
                   .select("payment_id", "shop_id", "closed_on", "created_at", "status", "amount"))
@@ -801,3 +789,43 @@ m AS (SELECT date_trunc('week', created_at)::DATE AS week_start, upper(trim(curr
              count(*) AS n_payments, coalesce(sum(amount), 0)::DECIMAL(22,2) AS amount FROM paid GROUP BY ALL)
 SELECT *, n_payments::DOUBLE / sum(n_payments) OVER (PARTITION BY week_start) AS share FROM m
 """
+
+
+# --------------------------------------------------------------------------
+# refund_reconciliation
+# --------------------------------------------------------------------------
+
+def refund_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Payments whose refunds disagree with their status or amount, and refunds without a payment.
+
+    One row per payment and issue: ``no_payment``, ``no_refund`` (marked as
+    refunded, none booked), ``wrong_status`` (refunds booked, not marked) and
+    ``over_refunded``.
+    """
+    payments, refunds = tables(spark, root, "payments", "refunds")
+    latest = latest_payments(payments, ["payment_id", "shop_id", "status", "amount"]).select(
+        "payment_id", "shop_id", lower_trim("status").alias("status"), "amount", F.lit(True).alias("known"))
+    booked = refunds.groupBy("payment_id").agg(F.count(F.lit(1)).alias("n"), money_sum("amount").alias("sum"))
+    both = latest.join(booked, "payment_id", "full").withColumns({
+        "n_refunds": F.coalesce("n", F.lit(0)), "refund_amount": F.coalesce("sum", F.lit(0)).cast(MONEY)})
+    refunded = F.col("status") == "refunded"
+    issues = F.when(F.col("known").isNull(), F.array(F.lit("no_payment"))).otherwise(F.array_compact(F.array(
+        F.when(refunded & (F.col("n_refunds") == 0), "no_refund"),
+        F.when(~refunded & (F.col("n_refunds") > 0), "wrong_status"),
+        F.when(F.col("refund_amount") > F.abs("amount"), "over_refunded"))))
+    return both.select("payment_id", F.explode(issues).alias("issue"), "shop_id", "status", "amount",
+                       "n_refunds", "refund_amount")
+
+
+REFUND_RECONCILIATION_SQL = f"""
+WITH {LATEST_CTE},
+r AS (SELECT payment_id, count(*) AS n, coalesce(sum(amount), 0)::DECIMAL(22,2) AS total FROM refunds GROUP BY 1),
+b AS (SELECT payment_id, p.payment_id IS NOT NULL AS known, shop_id, lower(trim(status)) AS status, amount,
+             coalesce(n, 0) AS n_refunds, coalesce(total, 0)::DECIMAL(22,2) AS refund_amount
+      FROM latest p FULL JOIN r USING (payment_id)),
+i AS (SELECT 'no_payment' AS issue, * FROM b WHERE NOT known
+      UNION ALL SELECT 'no_refund', * FROM b WHERE known AND status = 'refunded' AND n_refunds = 0
+      UNION ALL SELECT 'wrong_status', * FROM b WHERE known AND status <> 'refunded' AND n_refunds > 0
+      UNION ALL SELECT 'over_refunded', * FROM b WHERE known AND refund_amount > abs(amount))
+SELECT payment_id, issue, shop_id, status, amount, n_refunds, refund_amount FROM i
+"""

@@ -27,8 +27,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyspark.functions.calendar import as_instant, from_wall_micros, wall_micros, week_start
 from tallyspark.functions.text import status_is
-from tallyspark.plans.common import MONEY
-from tallyspark.session import ship_package
+from tallyspark.plans.common import MONEY, tables
+from tallyspark.session import new_work_dir, ship_package
+from tallyspark.sinks.versions import committed_versions, read_latest, write_version
 from tallyspark.sources.tables import schema_of
 
 WEEK_OFFSET = "9 hours"          # weeks start Monday 09:00
@@ -70,22 +71,24 @@ def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     not, so deliveries that arrive too late to count still advance the
     watermark; a partition without counted rows sends one heartbeat row.
     """
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    pdf = pd.concat(parts)
-    latest = pdf["last_arrival"].max()
-    counted = pdf[pdf["in_time"]].copy()
     cols = ["week_us", "n", "n_paid", "cents", "last_arrival", "close_us"]
-    if counted.empty:
-        yield pd.DataFrame({"week_us": [HEARTBEAT_WEEK], "n": [0], "n_paid": [0], "cents": [0],
-                            "last_arrival": [latest], "close_us": [HEARTBEAT_WEEK]})[cols]
+    totals, latest = None, None
+    for batch in batches:
+        if batch.empty:
+            continue
+        arrived = batch["last_arrival"].max()
+        latest = arrived if latest is None else max(latest, arrived)
+        counted = batch[batch["in_time"]]
+        counted = counted.assign(cents=counted["cents"].fillna(0).astype("int64"))
+        totals = pd.concat([totals, counted[["week_us", "n", "n_paid", "cents", "close_us"]]]).groupby(
+            "week_us", as_index=False, sort=False).agg(
+            n=("n", "sum"), n_paid=("n_paid", "sum"), cents=("cents", "sum"), close_us=("close_us", "max"))
+    if latest is None:
         return
-    counted["cents"] = counted["cents"].fillna(0).astype("int64")
-    grouped = counted.groupby("week_us", sort=False).agg(
-        n=("n", "sum"), n_paid=("n_paid", "sum"), cents=("cents", "sum"), close_us=("close_us", "max"))
-    grouped["last_arrival"] = latest
-    yield grouped.reset_index()[cols]
+    if totals.empty:
+        totals = pd.DataFrame({"week_us": [HEARTBEAT_WEEK], "n": [0], "n_paid": [0], "cents": [0],
+                               "close_us": [HEARTBEAT_WEEK]})
+    yield totals.assign(last_arrival=latest)[cols]
 
 
 def _close_weeks(key, pdfs: Iterator[pd.DataFrame], state):
@@ -182,17 +185,35 @@ def weekly_totals_batch(payments: DataFrame, offset: str = WEEK_OFFSET, lateness
         F.coalesce(F.sum("paid_amount"), F.lit(0)).cast(MONEY).alias("final_amount"))
 
 
-def late_week_repair(spark: SparkSession, root: str) -> DataFrame:
-    """Weeks whose streamed totals differ from the totals over every delivery."""
-    from tallyspark.plans.common import tables
+def closed_weeks(payments: DataFrame) -> DataFrame:
+    """What the stream has put out once it has read all of ``payments``."""
+    arrived = payments.agg(F.max("ingested_at")).first()[0]
+    return (weekly_totals_batch(payments)
+            .where((F.col("streamed_deliveries") > 0) & (F.col("close_at") <= F.lit(arrived).cast("timestamp_ntz")))
+            .select("week_start", F.col("streamed_deliveries").alias("n_deliveries"),
+                    F.col("streamed_paid").alias("n_paid"), F.col("streamed_amount").alias("paid_amount")))
+
+
+def late_week_repair(spark: SparkSession, root: str, weekly_dir: str | None = None) -> DataFrame:
+    """Weeks whose streamed totals differ from the totals over every delivery.
+
+    Those weeks' rows in the versioned table at ``weekly_dir`` are replaced by
+    the final totals, as a new version.  A table without versions, by default
+    in a new work folder, first gets the totals that the stream puts out.
+    """
     (payments,) = tables(spark, root, "payments")
+    weekly_dir = weekly_dir or new_work_dir(spark, "weekly")
     per_week = weekly_totals_batch(payments)
     differs = ((F.col("streamed_deliveries") != F.col("final_deliveries"))
                | (F.col("streamed_paid") != F.col("final_paid"))
                | (F.col("streamed_amount") != F.col("final_amount")))
-    return per_week.where(differs).select(
+    corrections = per_week.where(differs).select(
         "week_start", "streamed_deliveries", "final_deliveries", "streamed_paid", "final_paid",
         "streamed_amount", "final_amount")
+    if not committed_versions(weekly_dir):
+        write_version(closed_weeks(payments), weekly_dir)
+    write_version(repair_weekly_table(spark, read_latest(spark, weekly_dir), corrections), weekly_dir)
+    return corrections
 
 
 def repair_weekly_table(spark: SparkSession, weekly: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ CASES = [
     (C.group_aggregate, C.GROUP_AGGREGATE_SQL),
     (C.group_aggregate_stats, C.GROUP_AGGREGATE_STATS_SQL),
     (C.group_aggregate_udaf, C.GROUP_AGGREGATE_UDAF_SQL),
+    (C.group_aggregate_open_spec, C.GROUP_AGGREGATE_OPEN_SPEC_SQL),
     (C.import_batch_quality, C.IMPORT_BATCH_QUALITY_SQL),
 ]
 
@@ -101,7 +102,7 @@ def test_split_groups_rank_exactly(spark):
     rows += [("c", 1.0), ("c", 2.0)]
     df = spark.createDataFrame(rows, "k string, x double").repartition(7)
     lo, hi = median_bounds()
-    got = {r["k"]: r["m"] for r in rank_window_mean(rank_positions(df, ["k"], "x", bucket_rows=50),
+    got = {r["k"]: r["m"] for r in rank_window_mean(rank_positions(df, ["k"], "x", ranges=8),
                                                       ["k"], lo, hi, "m").collect()}
     for k in ("a", "b", None, "c"):
         xs = sorted(x for kk, x in rows if kk == k)
@@ -110,6 +111,34 @@ def test_split_groups_rank_exactly(spark):
         assert got[k] == pytest.approx(want), k
 
 
+def test_reducers_written_in_python(spark):
+    """A trimmed mean and a range, given as functions, over a hot group in many partitions."""
+    import random
+    from collections import Counter
+    from tallyspark.operators.folds import FoldReducer
+
+    def trimmed(counts):
+        values = sorted(counts.elements())
+        cut = len(values) // 10
+        kept = values[cut:len(values) - cut]
+        return sum(kept) / len(kept)
+
+    reducers = [
+        FoldReducer(Counter, lambda s, v: s + Counter(v.tolist()), lambda a, b: a + b, trimmed, "trimmed"),
+        FoldReducer(lambda: None, lambda s, v: (min(v), max(v)) if s is None else (min(s[0], *v), max(s[1], *v)),
+                    lambda a, b: b if a is None else (min(a[0], b[0]), max(a[1], b[1])), lambda s: s[1] - s[0], "range")]
+    rnd = random.Random(3)
+    rows = [(7, float(rnd.randint(0, 90))) for _ in range(3000)] + [(None, 4.0), (None, 6.5), (8, None), (9, -1.0)]
+    df = spark.createDataFrame(rows, "k bigint, x double").repartition(40)
+    got = {r["k"]: (r["x_trimmed"], r["x_range"])
+           for r in group_aggregate(df, "k", {"x": reducers}, dropna=False).collect()}
+    hot = sorted(x for k, x in rows if k == 7)
+    assert got[7] == (pytest.approx(sum(hot[300:2700]) / 2400), hot[-1] - hot[0])
+    assert got[None] == (5.25, 2.5)
+    assert got[8] == (None, None)
+    assert got[9] == (-1.0, 0.0)
+
+
 def test_trimmed_mean_matches_brute_force(spark):
     import random
     rnd = random.Random(7)

@@ -15,6 +15,7 @@ CASES = [
     (M.member_level_changes_weekly, M.MEMBER_LEVEL_CHANGES_WEEKLY_SQL),
     (M.member_snapshot_merge, M.MEMBER_SNAPSHOT_MERGE_SQL),
     (M.payment_level_asof, M.PAYMENT_LEVEL_ASOF_SQL),
+    (M.member_rfm_scores, M.MEMBER_RFM_SCORES_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ CASES = [
     (P.shop_topk_weekly, P.SHOP_TOPK_WEEKLY_SQL),
     (P.shop_refund_rate, P.SHOP_REFUND_RATE_SQL),
     (P.shop_rank_in_segment, P.SHOP_RANK_IN_SEGMENT_SQL),
+    (P.refund_reconciliation, P.REFUND_RECONCILIATION_SQL),
     (P.shop_weekly_lag, P.SHOP_WEEKLY_LAG_SQL),
     (P.daily_running_total, P.DAILY_RUNNING_TOTAL_SQL),
     (P.segment_city_rollup, P.SEGMENT_CITY_ROLLUP_SQL),
@@ -54,6 +55,10 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, query, sql
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_rank_in_segment_without_a_window_matches(spark, sf001):
-    """The distributed ranking (used for segments beyond the window bound) gives the same ranks."""
-    assert_same(P.shop_rank_in_segment(spark, sf001, window_max_rows=0), duck(sf001), P.SHOP_RANK_IN_SEGMENT_SQL)
+def test_ranks_tell_large_amounts_apart(spark):
+    """Amounts that are equal as doubles keep their own ranks."""
+    from tallyspark.operators.ranks import rank_positions
+    df = spark.sql("select 'a' as k, cast(x as decimal(22,2)) as v from values ('90071992547409930.01'), "
+                   "('90071992547409930.02'), ('90071992547409930.02') as t(x)")
+    assert sorted((str(r["v"]), r["below"], r["w"]) for r in rank_positions(df, ["k"], "v").collect()) == [
+        ("90071992547409930.01", 0, 1), ("90071992547409930.02", 1, 2)]

@@ -110,6 +110,21 @@ def test_late_week_repair_replaces_streamed_weeks(spark):
     assert fixed[week2] == (1, 1, Decimal("10.00"))
 
 
+def test_late_week_repair_rewrites_the_weekly_table(spark):
+    h, d = dt.timedelta(hours=1), dt.timedelta(days=1)
+    week2, week3 = T0 + 7 * d, T0 + 14 * d
+    rows = [_payment(1, T0 + h, T0 + 2 * h), _payment(2, T0 + 2 * d, week2 + 3 * d),      # late for week 1
+            _payment(3, week2 + h, week2 + 8 * h), _payment(4, week3 + h, week3 + 2 * h)]  # closes week 2
+    root = tempfile.mkdtemp(prefix="repair-")
+    spark.createDataFrame(rows, schema_of("payments")).write.parquet(f"{root}/payments.parquet")
+    found = weekly.late_week_repair(spark, root, f"{root}/weekly").collect()
+    assert [(r["week_start"], r["streamed_deliveries"], r["final_deliveries"]) for r in found] == [(T0, 1, 2)]
+    before, after = ({r["week_start"]: (r["n_deliveries"], r["paid_amount"]) for r in spark.read.parquet(
+        f"{root}/weekly/v={v:08d}").collect()} for v in (1, 2))
+    assert before == {T0: (1, Decimal("10.00")), week2: (1, Decimal("10.00"))}
+    assert after == {T0: (2, Decimal("20.00")), week2: (1, Decimal("10.00"))}
+
+
 def test_weekly_stream_does_not_depend_on_the_session_time_zone(spark):
     h = dt.timedelta(hours=1)
     d = dt.timedelta(days=1)

@@ -45,6 +45,18 @@ def test_workbook_scan_counts_every_stored_cell(spark, sf001):
         [(0, "一览表"), (1, "说明")]
 
 
+def test_workbook_scan_records_sheets_and_unreadable_files(spark, sf001):
+    out = tempfile.mkdtemp(prefix="scan-")
+    L.workbook_scan(spark, sf001, out)
+    active = {r["file_name"]: r["n"] for r in spark.read.parquet(f"{out}/sheets").groupBy("file_name").agg(
+        F.count_if("is_active").alias("n")).collect()}
+    unreadable = {r["file_name"]: r["reason"] for r in spark.read.parquet(f"{out}/unreadable").collect()}
+    assert active and set(active.values()) == {1}
+    assert all(unreadable.values()) and not active.keys() & unreadable.keys()
+    names = spark.read.parquet(f"{sf001}/template_files.parquet").where("file_name like '%.xlsx'").select("file_name")
+    assert {r[0] for r in names.collect()} == active.keys() | unreadable.keys()
+
+
 def test_workbook_scan_kinds_and_formats(spark, sf001):
     cells = L.workbook_scan(spark, sf001).where(F.col("file_name") == "weekly_payments20260105.xlsx")
     by_ref = {(r["row"], r["col"]): r for r in cells.where(F.col("sheet") == "一览表").collect()}
