@@ -433,12 +433,13 @@ FROM payments GROUP BY 1
 def duplicate_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     """Payments delivered more than once: counts, exact repeats, statuses and arrival span.
 
-    Exact repeats collapse in a first aggregation over all columns (combined
-    map-side), so the per-payment step sees only distinct deliveries.
+    Exact repeats are told by a digest of the whole row, in which null and empty
+    text differ, so that long columns such as notes aren't shuffled.
     """
     (payments,) = tables(spark, root, "payments")
-    cols = payments.columns
-    distinct = payments.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    row = F.to_json(F.struct(*payments.columns), {"ignoreNullFields": "false"})
+    distinct = (payments.select("payment_id", "status", "ingested_at", F.unhex(F.sha2(row, 256)).alias("digest"))
+                .groupBy("payment_id", "status", "ingested_at", "digest").agg(F.count(F.lit(1)).alias("copies")))
     per = distinct.groupBy("payment_id").agg(
         F.sum("copies").alias("n_deliveries"),
         F.count(F.lit(1)).alias("n_distinct"),
