@@ -36,18 +36,30 @@ def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def variant_keys(lines: DataFrame, parts: int, min_words: int) -> DataFrame:
-    """``place`` and ``key`` of every line and of each of its variants with one part deleted."""
-    words = lines.select("place", F.split("line", " ").alias("words"))
+    """``place`` and ``key`` of every line and of each of its variants with one part deleted.
+
+    Each word is hashed once, and the variants are hashed from those.
+    """
+    words = lines.select("place", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("words"))
     # variant 0 is the line itself; then one for each part, and again as for one word less
     variants = words.select("place", "words", F.size("words").alias("n"), F.explode(
         F.when(F.size("words") >= min_words, F.lit(list(range(2 * parts + 1))))).alias("variant"))
-    length = F.col("n") - F.when(F.col("variant") > parts, 1).otherwise(0)
     part = F.pmod(F.col("variant") - 1, F.lit(parts))
-    before = F.floor(length * part / parts).cast("int")
-    after = (length - F.floor(length * (part + 1) / parts)).cast("int")
-    shorter = F.xxhash64(F.slice("words", F.lit(1), before), F.slice("words", F.col("n") - after + 1, after),
-                         before, after)
-    return variants.select("place", F.when(F.col("variant") == 0, F.xxhash64("words")).otherwise(shorter).alias("key"))
+    shortened = F.col("variant") > parts
+
+    def before(n: Column) -> Column:
+        return F.floor(n * part / parts).cast("int")
+
+    def after(n: Column) -> Column:
+        return (n - F.floor(n * (part + 1) / parts)).cast("int")
+
+    n = F.col("n")
+    length = n - F.when(shortened, 1).otherwise(0)
+    # cut as for one word less, a line often loses the same words: that variant is there already
+    different = variants.where(~shortened | (before(n) != before(n - 1)) | (after(n) != after(n - 1)))
+    shorter = F.xxhash64(F.slice("words", F.lit(1), before(length)),
+                         F.slice("words", n - after(length) + 1, after(length)), before(length), after(length))
+    return different.select("place", F.when(F.col("variant") == 0, F.xxhash64("words")).otherwise(shorter).alias("key"))
 
 
 def near_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", parts: int = 5,
