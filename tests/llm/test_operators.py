@@ -272,6 +272,31 @@ def test_near_duplicate_lines(spark):
     assert left[4] == texts[4] and left[5] is None and left[7] == "" and len(left) == len(texts)
 
 
+def plain_variants(words, parts=5):
+    """The line itself and what is left around each deleted part, as cut for its length and for one word less."""
+    n = len(words)
+    left = {(tuple(words),)}
+    for length in (n, n - 1):
+        for part in range(parts):
+            before, after = length * part // parts, length - length * (part + 1) // parts
+            left.add((tuple(words[:before]), tuple(words[n - after:])))
+    return left
+
+
+def test_line_variants_equal_brute_force(spark):
+    pick = random.Random(6)
+    texts = [" ".join(pick.choices("ab", k=n)) for n in range(1, 24) for _ in range(6)]
+    rows = line_dedup.variant_keys(spark.createDataFrame(list(enumerate(texts)), "place long, line string"), 5, 5).collect()
+    found, wanted = {}, {}
+    for r in rows:
+        found.setdefault(r.key, set()).add(r.place)
+    for i, text in enumerate(texts):
+        for variant in plain_variants(text.split()) if len(text.split()) >= 5 else ():
+            wanted.setdefault(variant, set()).add(i)
+    assert len(rows) == sum(map(len, wanted.values()))
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, wanted.values()))
+
+
 # Fingerprints -------------------------------------------------------------------------------
 
 def test_fingerprints_recover_the_differing_paragraphs(spark):
