@@ -223,3 +223,15 @@ def test_numbering_spreads_a_large_report_over_partitions(spark):
         assert [i for i, _ in items] == list(range(len(items))), key
         assert [v for _, v in items] == sorted(v for _, v in items), key
     assert len(got["big"]) == 5000 and len(got[None]) == 2
+
+
+def test_dates_are_stored_as_dates():
+    cells = [(1, 1, "date", "2026-03-23", None, None, None), (1, 2, "timestamp", "2026-03-23 06:00:00", None, None, None),
+             (1, 3, "date", "1899-05-01", None, None, None), (1, 4, "date", None, None, None, None)]
+    new = xlsx.encode([xlsx.NewSheet("data", cells)])
+    filled, _ = xlsx.overlay(new, "data", [xlsx.OverlayCell(*c[:6]) for c in cells], 1, (1, 4), None)
+    for data in (new, filled):
+        book = xlsx.decode(data)
+        found = [(c.kind, c.text, c.num, book.formats[c.style]) for c in book.sheets[0].cells]
+        assert found == [("int", None, 46104.0, "yyyy-mm-dd"), ("float", None, 46104.25, "yyyy-mm-dd hh:mm:ss"),
+                         ("string", "1899-05-01", None, "General"), ("blank", None, None, "General")]
