@@ -1,15 +1,15 @@
-"""Removing near-duplicate lines across a corpus by a deletion-neighbourhood join.
-
-Two lines are near-duplicates if they differ in one of five equal parts: all
-their words before and after it agree.  Every line emits a hashed key for
-itself and for each variant with one part deleted; lines that share a key meet
-in a join.  Of lines that meet, the earliest stays.  Since the parts depend on
-the number of words, variants are also cut as for a line one word shorter, so
-that a word added or left out does not hide a match.
+"""Removing lines that repeat an earlier line of the corpus but for a few words.
+
+A line is cut into more parts than there may be edits between two lines, so
+that some parts of near lines are the same.  What is left of a line without as
+many parts as there may be edits is hashed to a key, for each choice of parts;
+lines that share a key meet in a join, and their words are compared.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate, combinations, product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +18,9 @@ from tallyspark.llm.common import checkpointed, table
 #: Lines of one document are told apart by the last ten digits of a line's place.
 PLACES = 10_000_000_000
 
+#: Two lines may differ in one word of so many.
+WORDS_PER_EDIT = 5
+
 
 def _place(doc_id: Column, line: Column) -> Column:
     """Order of lines over the corpus: by document id, then line number."""
@@ -35,65 +38,108 @@ def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         _place(F.col("id"), F.col("number")).alias("place"), F.trim(even).alias("line"))
 
 
-def variant_keys(lines: DataFrame, parts: int, min_words: int) -> DataFrame:
-    """``place`` and ``key`` of every line and of each of its variants with one part deleted.
+def rests(parts: int, edits: int) -> list[tuple[int, list[tuple[int, int, int]]]]:
+    """What may be left of a line cut into ``parts`` if ``edits`` of them are left out.
+
+    Each is the number of words that the line has beyond the other line's, and
+    the runs of parts that stay: first part, end, and by how many words the run
+    is shifted, as the words beyond stand in the parts left out.
+    """
+    found = set()
+    for out in combinations(range(parts), edits):
+        for beyond in product(range(edits + 1), repeat=edits):
+            if sum(beyond) <= edits:
+                starts, shifts = [0, *(p + 1 for p in out)], [0, *accumulate(beyond)]
+                runs = zip(starts, [*out, parts], shifts)
+                found.add((sum(beyond), tuple(r for r in runs if r[0] < r[1])))
+    return sorted((n, list(runs)) for n, runs in found)
+
+
+def rest_keys(lines: DataFrame, parts: int, edits: int) -> DataFrame:
+    """``id`` and ``key`` of every rest of the ``words`` of every line.
+
+    Any two lines within ``edits`` words added, left out or replaced share a key.
+    """
+    kinds = F.array(*[F.struct(F.lit(n).alias("beyond"), F.array(*[
+        F.struct(*[F.lit(v).alias(k) for k, v in zip(("start", "end", "shift"), run)]) for run in runs]).alias("runs"))
+        for n, runs in rests(parts, edits)])
+    rest = lines.select("id", "words", F.explode(kinds).alias("kind")).select(
+        "id", "words", "kind.runs", (F.size("words") - F.col("kind.beyond")).alias("n"))
+
+    def at(part: Column) -> Column:
+        return F.floor(F.col("n") * part / parts).cast("int")
+
+    kept = F.transform("runs", lambda r: F.struct(
+        r["start"], r["end"], F.slice("words", at(r["start"]) + r["shift"] + 1, at(r["end"]) - at(r["start"]))))
+    return rest.select("id", F.xxhash64("n", kept).alias("key"))
+
+
+def word_edits(a: Column, b: Column, most: int) -> Column:
+    """Words added, left out or replaced between two arrays of words; -1 if more than ``most``."""
+    known = F.array_distinct(F.concat(a, b))
+
+    def letters(words: Column) -> Column:  # one character for each different word
+        code = F.transform(words, lambda w: F.lpad(F.hex(F.array_position(known, w) + 0xFFFF), 8, "0"))
+        return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
+    return F.levenshtein(letters(a), letters(b), most)
+
+
+def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """``id`` of each different line that is near an earlier one, with that line's place as ``near``, and ``edits``.
 
-    Each word is hashed once, and the variants are hashed from those.
+    Lines that share one of ``edits + 1`` parts are cut again into more parts,
+    so that few lines meet which are not near.  Each is compared with the
+    earliest line of its groups, and only if none is near with all earlier ones.
     """
-    words = lines.select("place", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("words"))
-    # variant 0 is the line itself; then one for each part, and again as for one word less
-    variants = words.select("place", "words", F.size("words").alias("n"), F.explode(
-        F.when(F.size("words") >= min_words, F.lit(list(range(2 * parts + 1))))).alias("variant"))
-    part = F.pmod(F.col("variant") - 1, F.lit(parts))
-    shortened = F.col("variant") > parts
-
-    def before(n: Column) -> Column:
-        return F.floor(n * part / parts).cast("int")
-
-    def after(n: Column) -> Column:
-        return (n - F.floor(n * (part + 1) / parts)).cast("int")
-
-    n = F.col("n")
-    length = n - F.when(shortened, 1).otherwise(0)
-    # cut as for one word less, a line often loses the same words: that variant is there already
-    different = variants.where(~shortened | (before(n) != before(n - 1)) | (after(n) != after(n - 1)))
-    shorter = F.xxhash64(F.slice("words", F.lit(1), before(length)),
-                         F.slice("words", n - after(length) + 1, after(length)), before(length), after(length))
-    return different.select("place", F.when(F.col("variant") == 0, F.xxhash64("words")).otherwise(shorter).alias("key"))
-
-
-def near_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", parts: int = 5,
-                         min_words: int = 5) -> DataFrame:
-    """Lines that nearly repeat an earlier one: ``doc_id``, ``line`` (from 0), and the earliest
+    long = lines.where((F.length("line") >= min_chars) & (F.size(F.split("line", " ")) >= WORDS_PER_EDIT))
+    keys = rest_keys(long.select(F.col("hash").alias("id"), F.transform(
+        F.split("line", " "), lambda w: F.xxhash64(w)).alias("words")), edits + 1, edits)
+    met = keys.groupBy(F.col("key").alias("met")).agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+    some = keys.join(met, F.col("key") == F.col("met")).select(F.col("id").alias("of")).distinct()
+    texts = checkpointed(long.join(some, F.col("hash") == F.col("of")).groupBy("hash").agg(
+        F.min("place").alias("id"), F.first("line").alias("line")).withColumn("words", F.split("line", " ")))
+    finer = checkpointed(rest_keys(texts.select("id", F.transform(
+        "words", lambda w: F.xxhash64(w)).alias("words")), 3 * edits, edits))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        a = texts.select(F.col("id").alias("a_id"), F.col("words").alias("a"), "hash")
+        b = texts.select(F.col("id").alias("b_id"), F.col("words").alias("b"))
+        both = pairs.distinct().join(a, F.col("id") == F.col("a_id")).join(b, F.col("near") == F.col("b_id"))
+        allowed = F.least(F.lit(edits), F.floor(F.least(F.size("a"), F.size("b")) / WORDS_PER_EDIT))
+        return both.withColumn("edits", word_edits(F.col("a"), F.col("b"), edits)).where(
+            (F.col("edits") >= 0) & (F.col("edits") <= allowed)).select("id", "hash", "near", "edits")
+
+    first = finer.groupBy(F.col("key").alias("met")).agg(F.min("id").alias("near"))
+    settled = checkpointed(near(finer.join(first, F.col("key") == F.col("met")).where("near < id").select("id", "near")))
+    others = finer.join(settled.select("id").distinct(), "id", "left_anti")
+    earlier = finer.select(F.col("key").alias("met"), F.col("id").alias("near"))
+    left = near(others.join(earlier, F.col("key") == F.col("met")).where("near < id").select("id", "near"))
+    return settled.unionByName(left).groupBy("hash").agg(F.min(F.struct("near", "edits")).alias("m")).select("hash", "m.*")
+
+
+def near_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 2,
+                         min_chars: int = 40) -> DataFrame:
+    """Lines that nearly repeat an earlier one: ``doc_id``, ``line`` (from 0), and an earlier
     match as ``first_doc_id`` and ``first_line``, with the ``edits`` between the two in words.
 
     Earlier means a smaller document id, then a smaller line number.  Lines
-    under ``min_words`` words are never reported.  The edits are counted between
-    the initials of the lines' words and may be at most one part and a word; a
-    match beyond that is a collision of hashes and is left out.  Rows with a
-    null id or text have no lines; rows that share an id are told apart by line
-    number only, so that equal ones are one line.
+    match if they are equal but for white space, or if at most ``edits`` words,
+    and no more than one in five, are added, left out or replaced.  Lines under
+    ``min_chars`` characters only match equal ones; blank lines are never
+    reported.  Rows with a null id or text have no lines; rows that share an id
+    are told apart by line number only, so that equal ones are one line.
     """
-    lines = lines_of(docs, doc_id, text)
-    keys = variant_keys(lines, parts, min_words)
-    met = (keys.groupBy(F.col("key").alias("met")).agg(F.min("place").alias("first"), F.max("place").alias("last"))
-           .where("first < last").drop("last"))
-    matches = checkpointed(keys.join(met, (F.col("key") == F.col("met")) & (F.col("place") > F.col("first")))
-                           .groupBy("place").agg(F.min("first").alias("first")))
-    initials = lines.select(F.col("place").alias("at"), F.regexp_replace(
-        "line", "([^ ])[^ ]* ?", "$1").alias("initials"))
-    ends = matches.select("place", "first", F.explode(F.array("place", "first")).alias("end"))
-    pairs = (ends.join(initials, F.col("end") == F.col("at")).groupBy("place", "first")
-             .agg(F.max(F.when(F.col("end") == F.col("place"), F.col("initials"))).alias("a"),
-                  F.max(F.when(F.col("end") == F.col("first"), F.col("initials"))).alias("b")))
-    longest = F.greatest(F.length("a"), F.length("b"))
-    allowed = F.ceil(longest / parts).cast("int") + 1
-    edits = F.when(F.col("a") == F.col("b"), F.lit(0)).otherwise(F.levenshtein("a", "b"))
+    lines = lines_of(docs, doc_id, text).where("line != ''").withColumn("hash", F.xxhash64("line"))
+    similar = checkpointed(similar_lines(lines, edits, min_chars)).withColumnRenamed("hash", "of")
+    places = lines.select("place", "hash")
+    repeated = places.groupBy(F.col("hash").alias("of")).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    known = repeated.join(similar, "of", "left").where("first < last or near is not null").select(
+        "of", F.coalesce("near", "first").alias("first"), F.coalesce("edits", F.lit(0)).alias("edits"))
+    found = places.join(known, F.col("hash") == F.col("of")).where("place > first")
     line = lambda c: F.pmod(F.col(c), F.lit(PLACES).cast("decimal(11,0)"))
     doc = lambda c: F.floor((F.col(c) - line(c)) / F.lit(PLACES).cast("decimal(11,0)")).cast("long")
-    return (pairs.withColumn("edits", edits).where(F.col("edits") <= allowed)
-            .select(doc("place").alias(doc_id), line("place").cast("int").alias("line"),
-                    doc("first").alias("first_doc_id"), line("first").cast("int").alias("first_line"), "edits"))
+    return found.select(doc("place").alias(doc_id), line("place").cast("int").alias("line"),
+                        doc("first").alias("first_doc_id"), line("first").cast("int").alias("first_line"), "edits")
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_chars: str = "n_chars",

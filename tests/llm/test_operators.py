@@ -266,35 +266,43 @@ def test_near_duplicate_lines(spark):
     texts = [line + "\nshort line", "fresh start here with other words\n" + line.replace("five", "FIVE"),
              "\n" + line + " eleven", "short line", line.replace("one", "1").replace("ten", "10"), None, "", line + "\n" + line]
     found = {(r.doc_id, r.line): (r.first_doc_id, r.first_line) for r in line_dedup.near_duplicate_lines(docs(spark, texts)).collect()}
-    assert found == {(1, 1): (0, 0), (2, 1): (0, 0), (7, 0): (0, 0), (7, 1): (0, 0)}
+    assert found == {(1, 1): (0, 0), (2, 1): (0, 0), (3, 0): (0, 1), (4, 0): (0, 0), (7, 0): (0, 0), (7, 1): (0, 0)}
     left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs(spark, texts)).collect()}
     assert left[0] == texts[0] and left[1] == "fresh start here with other words" and left[2] == ""
-    assert left[4] == texts[4] and left[5] is None and left[7] == "" and len(left) == len(texts)
+    assert left[3] == left[4] == "" and left[5] is None and left[7] == "" and len(left) == len(texts)
 
 
-def plain_variants(words, parts=5):
-    """The line itself and what is left around each deleted part, as cut for its length and for one word less."""
-    n = len(words)
-    left = {(tuple(words),)}
-    for length in (n, n - 1):
-        for part in range(parts):
-            before, after = length * part // parts, length - length * (part + 1) // parts
-            left.add((tuple(words[:before]), tuple(words[n - after:])))
-    return left
+def plain_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
 
 
-def test_line_variants_equal_brute_force(spark):
+def test_near_duplicate_lines_equal_brute_force(spark):
     pick = random.Random(6)
-    texts = [" ".join(pick.choices("ab", k=n)) for n in range(1, 24) for _ in range(6)]
-    rows = line_dedup.variant_keys(spark.createDataFrame(list(enumerate(texts)), "place long, line string"), 5, 5).collect()
-    found, wanted = {}, {}
-    for r in rows:
-        found.setdefault(r.key, set()).add(r.place)
-    for i, text in enumerate(texts):
-        for variant in plain_variants(text.split()) if len(text.split()) >= 5 else ():
-            wanted.setdefault(variant, set()).add(i)
-    assert len(rows) == sum(map(len, wanted.values()))
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, wanted.values()))
+    lines = []
+    for n in (5, 8, 9, 10, 11, 14, 23, 40):
+        base = [f"word{pick.randrange(30)}" for _ in range(n)]
+        for _ in range(14):
+            words = list(base)
+            for _ in range(pick.randrange(5)):
+                at = pick.randrange(len(words))
+                words[at:at + pick.randrange(2)] = [f"other{pick.randrange(9)}"] * pick.randrange(2)
+            lines.append(words)
+    pick.shuffle(lines)
+
+    def near(a, b):
+        shorter = min(len(a), len(b))
+        long = min(len(" ".join(a)), len(" ".join(b))) >= 40
+        return a == b or long and plain_edits(a, b) <= min(2, shorter // 5)
+
+    found = {r.doc_id: r for r in line_dedup.near_duplicate_lines(docs(spark, [" ".join(x) for x in lines])).collect()}
+    assert set(found) == {i for i, x in enumerate(lines) if any(near(x, y) for y in lines[:i])}
+    for i, r in found.items():
+        assert r.first_doc_id < i and r.edits == plain_edits(lines[i], lines[r.first_doc_id]) <= 2
 
 
 # Fingerprints -------------------------------------------------------------------------------
