@@ -25,6 +25,7 @@ from tallyspark.session import new_work_dir, ship_package
 
 MEMBER_START = b"\x1f\x8b\x08"
 record_start = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+blank_line = re.compile(rb"\r\n\r\n")
 
 #: Responses shorter than this are stored whole each time; a reference would save nothing.
 LEAST_SHARED_BYTES = 100
@@ -119,16 +120,15 @@ def _digest_holds(stated: str, block: bytes) -> bool:
 
 def read_record(data: memoryview, at: int) -> tuple[dict[str, str], bytes, int]:
     """Headers (names in lower case), block and end of the plain record at ``at``; raises Damaged."""
-    head = bytes(data[at:at + 65536])
-    end = head.find(b"\r\n\r\n")
-    if end < 0 or not head.startswith(b"WARC/1."):
+    blank = blank_line.search(data, at) if bytes(data[at:at + 7]) == b"WARC/1." else None
+    if not blank:
         raise Damaged("no version line or no end of headers")
-    lines = head[:end].decode("utf-8", "replace").split("\r\n")[1:]
+    lines = bytes(data[at:blank.start()]).decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     length = headers.get("content-length", "")
     if not length.isascii() or not length.isdigit():
         raise Damaged("no content length")
-    start, stop = at + end + 4, at + end + 4 + int(length)
+    start, stop = blank.end(), blank.end() + int(length)
     if bytes(data[stop:stop + 4]) != b"\r\n\r\n":
         raise Damaged("the block does not end where its length says")
     block = bytes(data[start:stop])

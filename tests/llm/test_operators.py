@@ -230,6 +230,13 @@ def test_salvage_recovers_all_records_but_the_damaged_one(packed):
     assert list(warc.salvage(b"")) == []
 
 
+def test_records_with_long_headers_are_read():
+    url = "http://a.example/?q=" + "x" * 200_000
+    record = f"WARC/1.1\r\nWARC-Target-URI: {url}\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n".encode()
+    for data in (record * 2, zlib.compress(record, wbits=31) * 2):
+        assert [(h and h["warc-target-uri"], block) for _, _, h, block, _ in warc.salvage(data)] == [(url, b"body")] * 2
+
+
 # Mixing ---------------------------------------------------------------------------------
 
 def test_mix_meets_targets(spark):
