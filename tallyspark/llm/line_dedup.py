@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import accumulate, combinations, product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import checkpointed, table
@@ -60,28 +60,31 @@ def rest_keys(lines: DataFrame, parts: int, edits: int) -> DataFrame:
 
     Any two lines within ``edits`` words added, left out or replaced share a key.
     """
-    kinds = F.array(*[F.struct(F.lit(n).alias("beyond"), F.array(*[
-        F.struct(*[F.lit(v).alias(k) for k, v in zip(("start", "end", "shift"), run)]) for run in runs]).alias("runs"))
-        for n, runs in rests(parts, edits)])
-    rest = lines.select("id", "words", F.explode(kinds).alias("kind")).select(
-        "id", "words", "kind.runs", (F.size("words") - F.col("kind.beyond")).alias("n"))
+    kinds = rests(parts, edits)
+    most = max(len(runs) for _, runs in kinds)
+    # runs that a rest doesn't have are empty ones
+    table = F.array(*[F.struct(F.lit(n).alias("beyond"), *[
+        F.lit(v).alias(f"{name}{i}") for i, run in enumerate((runs + [(0, 0, 0)] * most)[:most])
+        for name, v in zip(("start", "end", "shift"), run)]) for n, runs in kinds])
+    rest = lines.select("id", "words", F.explode(table).alias("kind")).select(
+        "id", "words", "kind.*", (F.size("words") - F.col("kind.beyond")).alias("n"))
 
-    def at(part: Column) -> Column:
-        return F.floor(F.col("n") * part / parts).cast("int")
+    def at(part: str) -> Column:
+        return F.floor(F.col("n") * F.col(part) / parts).cast("int")
 
-    kept = F.transform("runs", lambda r: F.struct(
-        r["start"], r["end"], F.slice("words", at(r["start"]) + r["shift"] + 1, at(r["end"]) - at(r["start"]))))
-    return rest.select("id", F.xxhash64("n", kept).alias("key"))
+    kept = [c for i in range(most) for c in (F.col(f"start{i}"), F.col(f"end{i}"), F.slice(
+        "words", at(f"start{i}") + F.col(f"shift{i}") + 1, at(f"end{i}") - at(f"start{i}")))]
+    return rest.select("id", F.xxhash64("n", *kept).alias("key"))
 
 
 def word_edits(a: Column, b: Column, most: int) -> Column:
     """Words added, left out or replaced between two arrays of words; -1 if more than ``most``."""
-    known = F.array_distinct(F.concat(a, b))
-
-    def letters(words: Column) -> Column:  # one character for each different word
+    def letters(words: Column, known: Column) -> Column:  # one character for each different word
         code = F.transform(words, lambda w: F.lpad(F.hex(F.array_position(known, w) + 0xFFFF), 8, "0"))
         return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
-    return F.levenshtein(letters(a), letters(b), most)
+    # as a lambda's variable, the known words are gathered once and not for every word
+    known = F.array(F.array_distinct(F.concat(a, b)))
+    return F.transform(known, lambda k: F.levenshtein(letters(a, k), letters(b, k), most))[0]
 
 
 def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
@@ -94,8 +97,9 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     long = lines.where((F.length("line") >= min_chars) & (F.size(F.split("line", " ")) >= WORDS_PER_EDIT))
     keys = rest_keys(long.select(F.col("hash").alias("id"), F.transform(
         F.split("line", " "), lambda w: F.xxhash64(w)).alias("words")), edits + 1, edits)
-    met = keys.groupBy(F.col("key").alias("met")).agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    some = keys.join(met, F.col("key") == F.col("met")).select(F.col("id").alias("of")).distinct()
+    group = Window.partitionBy("key")
+    some = keys.select(F.col("id").alias("of"), F.min("id").over(group).alias("a"), F.max("id").over(group).alias("b")).where(
+        "a < b").select("of").distinct()
     texts = checkpointed(long.join(some, F.col("hash") == F.col("of")).groupBy("hash").agg(
         F.min("place").alias("id"), F.first("line").alias("line")).withColumn("words", F.split("line", " ")))
     finer = checkpointed(rest_keys(texts.select("id", F.transform(
@@ -106,8 +110,11 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
         b = texts.select(F.col("id").alias("b_id"), F.col("words").alias("b"))
         both = pairs.distinct().join(a, F.col("id") == F.col("a_id")).join(b, F.col("near") == F.col("b_id"))
         allowed = F.least(F.lit(edits), F.floor(F.least(F.size("a"), F.size("b")) / WORDS_PER_EDIT))
-        return both.withColumn("edits", word_edits(F.col("a"), F.col("b"), edits)).where(
-            (F.col("edits") >= 0) & (F.col("edits") <= allowed)).select("id", "hash", "near", "edits")
+        # lines with more words of their own can't be near; exploding counts the edits once for all conditions
+        close = both.where(F.size(F.array_except("a", "b")) <= edits)
+        return close.select("id", "hash", "near", "a", "b", F.explode(F.array(word_edits(
+            F.col("a"), F.col("b"), edits))).alias("edits")).where(F.col("edits").between(0, allowed)).select(
+                "id", "hash", "near", "edits")
 
     first = finer.groupBy(F.col("key").alias("met")).agg(F.min("id").alias("near"))
     settled = checkpointed(near(finer.join(first, F.col("key") == F.col("met")).where("near < id").select("id", "near")))

@@ -312,6 +312,13 @@ def test_near_duplicate_lines_equal_brute_force(spark):
         assert r.first_doc_id < i and r.edits == plain_edits(lines[i], lines[r.first_doc_id]) <= 2
 
 
+def test_lines_with_a_new_passage_or_another_name_stay(spark):
+    words = [f"word{i}" for i in range(55)]
+    texts = [" ".join(words), " ".join(words[:22] + [f"w{i}" for i in range(11)] + words[33:]),
+             "the winner is called Anna", "the winner is called Bert"]
+    assert line_dedup.near_duplicate_lines(docs(spark, texts)).count() == 0
+
+
 # Fingerprints -------------------------------------------------------------------------------
 
 def test_fingerprints_recover_the_differing_paragraphs(spark):
