@@ -319,6 +319,12 @@ def test_lines_with_a_new_passage_or_another_name_stay(spark):
     assert line_dedup.near_duplicate_lines(docs(spark, texts)).count() == 0
 
 
+def test_equal_lines_match_however_few_their_words(spark):
+    texts = ["一段没有空格的文字。", "menu", "一段没有空格的文字。", "menu", " ", " "]
+    found = {(r.doc_id, r.first_doc_id) for r in line_dedup.near_duplicate_lines(docs(spark, texts)).collect()}
+    assert found == {(2, 0), (3, 1)}
+
+
 # Fingerprints -------------------------------------------------------------------------------
 
 def test_fingerprints_recover_the_differing_paragraphs(spark):
