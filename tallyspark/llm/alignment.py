@@ -25,12 +25,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import groups, map_texts, table
+from tallyspark.llm.common import groups, table
 from tallyspark.llm.vocabularies import byte_level_encoder, read_vocabulary
 from tallyspark.session import new_work_dir, ship_package
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
+#: Characters of text whose groups are listed at once.
+LISTED_CHARS = 500_000
+
 #: Links of one block of documents, at most, unless a single document has more.
 BLOCK_LINKS = 4_000_000
 
@@ -156,17 +159,25 @@ def align_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     text.  A text that is null or empty, or that one of the tokenizers doesn't
     give back byte by byte, has no tokens.  Rows that share an id stay apart.
     """
-    vocabularies = _vocabularies(docs.sparkSession, byte_level, pieces)
+    spark = docs.sparkSession
+    ship_package(spark)
+    vocabularies = _vocabularies(spark, byte_level, pieces)
+    names = [doc_id, "a_ids", "b_ids", "n_groups", "groups"]
 
-    def prepare():
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pair(*vocabularies.value)
-
-        def align(texts: list[str | None]) -> list:
-            both = [pair.encode(t) for t in texts]
-            n, listed = zip(*[pair.groups(a, b) for a, b in both])
-            return [_int_lists([a for a, _ in both]), _int_lists([b for _, b in both]), list(n), list(listed)]
-        return align
-    return map_texts(docs, text, [doc_id], prepare, "a_ids array<int>, b_ids array<int>, n_groups long, groups string")
+        for batch in batches:
+            # the listed groups are longer than the texts, so few of them are held at once
+            for first, texts in groups(batch.column(1).fill_null("").to_pylist(), LISTED_CHARS):
+                both = [pair.encode(t) for t in texts]
+                n, listed = zip(*[pair.groups(a, b) for a, b in both])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(first, len(texts)), _int_lists([a for a, _ in both]), _int_lists([b for _, b in both]),
+                    pa.array(n, pa.int64()), pa.array(listed, pa.string())], names=names)
+
+    kind = dict(docs.dtypes)[doc_id]
+    return docs.select(F.col(doc_id), F.col(text).cast("string").alias("text")).mapInArrow(
+        align, f"`{doc_id}` {kind}, a_ids array<int>, b_ids array<int>, n_groups long, groups string")
 
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
