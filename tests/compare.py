@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["payments", "refunds", "members", "member_updates", "member_import", "shops",
-          "report_scripts", "template_files", "run_log"]
+          "report_scripts", "template_files", "run_log", "kiosk_sales"]
 
 
 def data_dir(scale: str) -> str:

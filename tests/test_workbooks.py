@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators.layout import column_widths, place_cells, table_layout
 from tallyspark.plans import layouts as L
 from tallyspark.sinks import xlsx
+from tallyspark.sinks.templates import write_filled_templates
 from tallyspark.sinks.workbooks import write_cell_workbooks
 from tallyspark.sources.tables import read_table
 from tallyspark.sources.workbooks import decode_workbooks, unreadable_workbooks, workbook_sheets
@@ -187,7 +188,6 @@ def test_cell_export_writes_whole_files_only(spark):
 
 
 def test_large_reports_split_into_parts(spark):
-    from tallyspark.sinks.workbooks import write_template_workbooks
     # made-up report rows, five per report
     df = spark.createDataFrame([("A", i, f"t{i}") for i in range(5)], "report string, i bigint, t string")
     out = tempfile.mkdtemp(prefix="parts-")
@@ -198,14 +198,72 @@ def test_large_reports_split_into_parts(spark):
     got = {(c.row, c.col): (c.text, c.num) for c in third.cells}
     assert got[(1, 1)] == ("i", None) and got[(2, 1)] == (None, 4.0)
     template = xlsx.encode([xlsx.NewSheet("Sheet1", [(1, 1, "string", "label", None, None, None)])])
-    placed = place_cells(df, ["i", "t"], ["report"], order_by=["i"])
-    rows = sorted(map(tuple, write_template_workbooks(placed, template, out, "report", lambda r: f"{r}_t.xlsx",
-                                                       2, max_rows=2).collect()))
-    assert [r[1] for r in rows] == ["A_t.xlsx", "A_t_part2.xlsx", "A_t_part3.xlsx"]
-    last = xlsx.decode(open(os.path.join(out, "A_t_part3.xlsx"), "rb").read()).sheets[0]
+    rows = sorted(map(tuple, write_filled_templates(df, ["i", "t"], template, out, "report", lambda r, part: f"{r}_t{part}.xlsx",
+                                                     index="i", edge="t", max_rows=2).collect()))
+    assert rows == [("A", 1, "A_t1.xlsx", 1, 2, "t0", "t1"), ("A", 2, "A_t2.xlsx", 1, 2, "t2", "t3"),
+                    ("A", 3, "A_t3.xlsx", 1, 1, "t4", "t4")]
+    last = xlsx.decode(open(os.path.join(out, "A_t3.xlsx"), "rb").read()).sheets[0]
     assert {(c.row, c.col): c.num for c in last.cells if c.num is not None} == {(4, 5): 4.0}
 
 
+def test_streamed_copy_equals_overlay(spark, sf001):
+    """A copy written row by row decodes to the same cells as one made at once."""
+    template = bytes(read_table(spark, sf001, "template_files").where("file_name = 'payments.xlsx'").first()["content"])
+    text = ["plain", "<&> \x01 _x0041_", None, "=1+1", "一览表"]  # made-up values, one for each kind of trouble
+    df = spark.range(40).select(F.col("id").alias("i"), (F.col("id") * 7).alias("n"), F.lit(text)[F.col("id") % 5].alias("t"), F.expr(
+        "if(id % 7 = 0, null, timestamp_ntz'1899-12-01 00:00:00' + make_interval(0, 0, 0, id * id * 30, 0, 0, id))").alias("at"),
+        F.expr("cast(id / 4 as decimal(12,2))").alias("x增长率")).withColumn("r", F.lit("r"))
+    values, out = ["n", "t", "at", "x增长率"], tempfile.mkdtemp(prefix="streamed-")
+    stamp = (1, 2, "2026-03-23 00:00:00")
+    write_filled_templates(df, values, template, out, "r", lambda r, part: "r.xlsx", index="i", stamp=stamp).collect()
+    cells = [xlsx.OverlayCell(c.row, c.col, c.kind, c.text, c.num, c.num_fmt) for c in
+             place_cells(df, values, index="i").collect()]
+    want, _ = xlsx.overlay(template, "一览表", cells, 4, (5, 8), stamp)
+    def shown(data):
+        book = xlsx.decode(data)
+        return [(s.name, {(c.row, c.col): (c.kind, c.text, c.num, book.formats[c.style]) for c in s.cells}) for s in book.sheets]
+    assert shown(open(f"{out}/r.xlsx", "rb").read()) == shown(want)
+
+
+def test_long_sheet_is_written_in_bounded_memory(spark, sf001):
+    """A full sheet goes through the writer batch by batch."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from tallyspark.sinks.templates import SHEET_ROWS, Template
+    template = bytes(read_table(spark, sf001, "template_files").where("file_name = 'payments.xlsx'").first()["content"])
+    filled = Template(template, "一览表", 4, 5, ["#,##0"], None)
+    rows = SHEET_ROWS - 3
+    batches = ([pa.array(range(at, min(at + 10_000, rows)))] for at in range(0, rows, 10_000))
+    path = os.path.join(tempfile.mkdtemp(prefix="long-"), "long.xlsx")
+    tracemalloc.start()
+    with open(path, "wb") as out:
+        filled.write(out, batches)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 30_000_000
+    with zipfile.ZipFile(path).open(filled.part) as sheet:
+        last = [m for chunk in iter(lambda: sheet.read(1 << 24), b"") for m in re.findall(rb'<row r="(\d+)"', chunk)[-1:]]
+    assert int(last[-1]) == SHEET_ROWS
+
+
+def test_rerun_of_kiosk_statements_replaces_all_parts(spark, sf001):
+    """More rows in one sheet need fewer parts; the latest version lists only those."""
+    from tallyspark.sinks.versions import read_latest
+    out = tempfile.mkdtemp(prefix="kiosk-")
+    root = tempfile.mkdtemp(prefix="kiosk-in-")
+    read_table(spark, sf001, "template_files").write.parquet(f"{root}/template_files.parquet")
+    # made-up sales: 25 of one shop, one of another
+    spark.range(26).selectExpr("id as sale_id", "if(id = 25, 2L, 1L) as shop_id", "'tea' as item", "cast(1 as decimal(12,2)) as amount",
+                               "timestamp_ntz'2026-03-20 10:00:00' as sold_at").write.parquet(f"{root}/kiosk_sales.parquet")
+    small = L.shop_weekly_statement_split(spark, root, out, max_rows=10).orderBy("shop_id", "part").collect()
+    assert [(r.shop_id, r.part, r.n_rows, r.first_sale_id, r.last_sale_id) for r in small] == [
+        (1, 1, 10, 0, 9), (1, 2, 10, 10, 19), (1, 3, 5, 20, 24), (2, 1, 1, 25, 25)]
+    L.shop_weekly_statement_split(spark, root, out, max_rows=20)
+    assert read_latest(spark, f"{out}/manifest").count() == 3
+
+
 def test_numbering_spreads_a_large_report_over_partitions(spark):
     from tallyspark.operators.layout import numbered
     # made-up rows: one report far larger than the others, values in shuffled order
