@@ -17,6 +17,7 @@ from tallyspark.functions.calendar import month_start, parse_day, ts_literal, wa
 from tallyspark.functions.text import lower_trim, lower_trim_nullif_empty
 from tallyspark.operators.joins import join_on_keys
 from tallyspark.operators.ranks import rank_positions
+from tallyspark.operators.trees import below
 from tallyspark.plans.common import LATEST_CTE, PAID_CTE, money_sum, paid_payments, tables
 from tallyspark.session import new_work_dir
 from tallyspark.sinks.versions import write_version
@@ -203,6 +204,26 @@ FROM members m LEFT JOIN p USING (member_id) WHERE m.referrer_id IS NOT NULL GRO
 """
 
 
+def referral_downline(spark: SparkSession, root: str) -> DataFrame:
+    """For each referrer: members referred directly, all members brought in over any number
+    of referrals, and how many referrals deep that goes."""
+    (members,) = tables(spark, root, "members")
+    found = below(members, "member_id", "referrer_id")
+    return found.select(F.col("node").alias("referrer_id"), "direct", F.col("below").alias("downline"), "depth")
+
+
+REFERRAL_DOWNLINE_SQL = """
+WITH RECURSIVE up AS (
+    SELECT member_id, referrer_id AS r, 1 AS steps, [member_id, referrer_id] AS seen FROM members
+    WHERE referrer_id IS NOT NULL AND referrer_id <> member_id
+    UNION ALL
+    SELECT u.member_id, m.referrer_id, steps + 1, list_append(seen, m.referrer_id) FROM up u JOIN members m ON m.member_id = u.r
+    WHERE m.referrer_id IS NOT NULL AND NOT list_contains(seen, m.referrer_id))
+SELECT r AS referrer_id, count(*) FILTER (WHERE steps = 1) AS direct, count(*) AS downline, max(steps)::INT AS depth
+FROM up GROUP BY r
+"""
+
+
 # --------------------------------------------------------------------------
 # change feed helpers
 # --------------------------------------------------------------------------

@@ -108,11 +108,19 @@ def _close_weeks(key, pdfs: Iterator[pd.DataFrame], state):
             n_paid += int(pdf["n_paid"].sum())
             cents += int(pdf["cents"].sum())
             close = int(pdf["close_us"].max())
+        # the week closes once the arrival watermark (milliseconds) reaches its close instant, a whole hour
+        closes = None if close is None else close // 1000 - 1
+        if closes is not None and closes <= state.getCurrentWatermarkMs():
+            # A file came out of order.  A week that is still held is put out now; the rows of a
+            # week that was put out before are left to ``late_week_repair``.
+            if state.exists:
+                state.remove()
+                yield pd.DataFrame({"week_us": [int(key[0])], "n_deliveries": [n], "n_paid": [n_paid],
+                                    "paid_cents": [cents]})
+            return
         state.update((n, n_paid, cents))
-        if close is not None:
-            # the week closes once the arrival watermark (milliseconds) reaches its
-            # close instant, a whole hour
-            state.setTimeoutTimestamp(close // 1000 - 1)
+        if closes is not None:
+            state.setTimeoutTimestamp(closes)
 
 
 def weekly_totals_stream(deliveries: DataFrame, offset: str = WEEK_OFFSET, lateness: str = LATENESS) -> DataFrame:
@@ -148,6 +156,13 @@ def run_weekly_stream(spark: SparkSession, source_dir: str, output_dir: str, che
     return _weekly_output(spark.read.schema(OUTPUT_SCHEMA).parquet(output_dir))
 
 
+def emitted_weeks(table: DataFrame) -> DataFrame:
+    """Each week of the output table once, with the number of rows that it has there (``n_emitted``)."""
+    return table.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("n_emitted"), F.sum("n_deliveries").alias("n_deliveries"), F.sum("n_paid").alias("n_paid"),
+        F.sum("paid_amount").cast(MONEY).alias("paid_amount"))
+
+
 def drain(query, timeout_s: float = 600.0) -> None:
     """Process every available file, then one batch without data so that the
     watermark reached by the last file closes its weeks, then stop."""

@@ -80,3 +80,16 @@ def test_member_jobs_write_their_tables(spark, sf001, tmp_path):
     assert bad.count() > 0
     merged = members.member_snapshot_merge(spark, sf001, table_dir=str(tmp_path / "s"))
     assert read_latest(spark, str(tmp_path / "s")).count() == merged.count() > 0
+
+
+def test_records_keep_numbers_as_written(spark):
+    # made-up records: numbers in many spellings, in strings, keys and nested values
+    cases = {
+        '{"a": 1.50, "b": 1e2}': ("1.50", "1e2"), '{"a":-0.0,"b":12345678901234567890.10}': ("-0.0", "12345678901234567890.10"),
+        '{"a": "x 1.50 \\" 2", "b 7": 3, "b": 0}': ('x 1.50 " 2', "0"), '{"a": [1.50, "2"], "b": {"c": 1E+3}}': ('[1.50,"2"]', '{"c":1E+3}'),
+        '{"a": 01}': (None, None), '{"a": 1.}': (None, None), '{"a": 1} 2': None, '{"b": null, "a": true}': ("true", None), "5": None, "": None,
+    }
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], "i int, t string")
+    got = {r.i: r.r and tuple(r.r) for r in df.select("i", record_struct("t", ["a", "b"]).alias("r")).collect()}
+    blank = lambda r: r if r and any(r) else None
+    assert [blank(got[i]) for i in range(len(cases))] == [blank(r) for r in cases.values()]

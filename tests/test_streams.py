@@ -54,6 +54,26 @@ def test_weekly_stream_closes_each_week_once_across_restarts(spark):
     assert result == {T0: (4, 3, Decimal("30.00")), week2: (1, 1, Decimal("10.00"))}
 
 
+def test_weekly_stream_goes_on_after_a_file_out_of_order(spark):
+    """An in-time delivery of a closed week comes together with newer ones: the stream leaves it to the repair."""
+    h, d = dt.timedelta(hours=1), dt.timedelta(days=1)
+    week2, week3 = T0 + 7 * d, T0 + 14 * d
+    files = [[_payment(1, T0 + h, T0 + 2 * h)], [_payment(2, week2 + h, week2 + 2 * h)],             # closes week 1
+             [_payment(3, T0 + d, T0 + d), _payment(4, week2 + d, week2 + 2 * d)],                   # 3 comes too late
+             [_payment(5, week3 + h, week3 + 2 * h)],                                                # closes week 2
+             [_payment(6, week2 + 2 * d, week2 + 3 * d), _payment(7, week3 + d, week3 + 8 * d)]]     # closes week 3
+    root = tempfile.mkdtemp(prefix="weekly-order-")
+    src, out, ckpt = (os.path.join(root, n) for n in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    _write_files(spark, src, files[:2], schema_of("payments"))
+    weekly.run_weekly_stream(spark, src, out, ckpt)
+    _write_files(spark, src, files, schema_of("payments"))
+    result = weekly.emitted_weeks(weekly.run_weekly_stream(spark, src, out, ckpt)).collect()
+    got = {r["week_start"]: (r["n_emitted"], r["n_deliveries"]) for r in result}
+    assert got.keys() == {T0, week2, week3} and {n for n, _ in got.values()} == {1}
+    assert got[T0] == (1, 1) and got[week2][1] in (2, 3) and got[week3] == (1, 1)
+
+
 def test_dedup_stream_keeps_first_arrival(spark):
     d = dt.timedelta(days=1)
     batches = [
