@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tallyspark.sources.tables import schema_of
-from tallyspark.streaming import upserts, weekly
+from tallyspark.streaming import refunds, upserts, weekly
 
 T0 = dt.datetime(2026, 1, 5, 9, 0)   # a Monday 09:00
 
@@ -163,3 +163,32 @@ def test_weekly_stream_does_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert result == [(T0, 2, 2, Decimal("20.00"))]
+
+
+def test_refunds_come_out_once_however_the_streams_are_cut(spark):
+    d = dt.timedelta(days=1)
+    payments = [_payment(i % 40, T0 + i * d, T0 + i * d, "paid" if i % 3 else "pending") for i in range(120)]
+    back = [(i, i % 45, Decimal("1.00"), T0 + (i * 0.9 + (i % 7) * 6 - 10) * d, None, "system") for i in range(110)]
+    back.sort(key=lambda r: r[3])
+    want = {}
+    for i, pid, _, at, *_ in back:
+        near = [p for p in payments if p[0] == pid and at - 31 * d <= p[10] <= at + 7 * d]
+        first = min(near, key=lambda p: p[10], default=None)
+        want[i] = (first is not None, first and first[10], first and first[5])
+    root = tempfile.mkdtemp(prefix="refunds-")
+    names = ("r", "p", "out", "ckpt", "closed")
+    r, p, out, ckpt, closed = (os.path.join(root, n) for n in names)
+    os.makedirs(r), os.makedirs(p)
+    cuts = lambda rows, n: [rows[i:i + n] for i in range(0, len(rows), n)]
+    refund_files, payment_files = cuts(back, 28), cuts(payments, 50)
+    _write_files(spark, r, refund_files[:3], schema_of("refunds"))      # refunds are far ahead of payments
+    _write_files(spark, p, payment_files[:1], schema_of("payments"))
+    refunds.run_refund_match_stream(spark, r, p, out, ckpt)
+    _write_files(spark, r, refund_files, schema_of("refunds"))
+    _write_files(spark, p, payment_files, schema_of("payments"))
+    streamed = refunds.run_refund_match_stream(spark, r, p, out, ckpt).count()
+    assert 0 < streamed < len(back)
+    for _ in range(2):  # closing again changes nothing
+        rows = refunds.close_refunds(spark, r, p, out, closed).collect()
+        assert len(rows) == len(back)
+        assert {x.refund_id: (x.matched, x.delivered_at, x.status) for x in rows} == want
