@@ -269,12 +269,14 @@ def segment_city_rollup(spark: SparkSession, root: str, run_date: str = DEFAULT_
                       & (F.col("created_at") < ts_literal(d)))
     per_shop = paid.groupBy("shop_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
     dims = shops.select("shop_id", upper_trim("segment").alias("segment"), upper_trim("city").alias("city"))
-    rolled = (per_shop.join(dims, "shop_id", "left")
-                      .rollup("segment", "city")
-                      .agg(F.grouping_id().alias("gid"), F.sum("n").alias("n_payments"),
-                           money_sum("amt").alias("amount")))
-    level = F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 1, "segment").otherwise("total")
-    return rolled.select(level.alias("level"), "segment", "city", "n_payments", "amount")
+    sums = F.sum("n").alias("n_payments"), money_sum("amt").alias("amount")
+    rolled = per_shop.join(dims, "shop_id", "left").rollup("segment", "city").agg(F.grouping_id().alias("gid"), *sums)
+    parts = rolled.where("gid < 3").select(F.when(F.col("gid") == 0, "detail").otherwise("segment").alias("level"),
+                                           "segment", "city", "n_payments", "amount")
+    # the total has a row also for a week without payments
+    total = per_shop.agg(*sums).select(F.lit("total").alias("level"), F.lit(None).cast("string").alias("segment"),
+                                       F.lit(None).cast("string").alias("city"), F.coalesce("n_payments", F.lit(0)).alias("n_payments"), "amount")
+    return parts.unionByName(total)
 
 
 SEGMENT_CITY_ROLLUP_SQL = f"""

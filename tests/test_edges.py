@@ -93,3 +93,9 @@ def test_records_keep_numbers_as_written(spark):
     got = {r.i: r.r and tuple(r.r) for r in df.select("i", record_struct("t", ["a", "b"]).alias("r")).collect()}
     blank = lambda r: r if r and any(r) else None
     assert [blank(got[i]) for i in range(len(cases))] == [blank(r) for r in cases.values()]
+
+
+def test_rollup_of_a_week_without_payments_has_its_total(spark, sf001):
+    from tallyspark.plans.payments import segment_city_rollup
+    (row,) = segment_city_rollup(spark, sf001, "2030-01-07").collect()
+    assert tuple(row) == ("total", None, None, 0, 0)
