@@ -13,7 +13,7 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import checkpointed, table
+from tallyspark.llm.common import checkpointed, free_names, table
 
 #: Lines of one document are told apart by the last ten digits of a line's place.
 PLACES = 10_000_000_000
@@ -155,11 +155,12 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     A document all of whose lines go keeps an empty text.
     """
-    gone = near_duplicate_lines(docs, doc_id, text, **settings).groupBy(F.col(doc_id).alias("of")).agg(
-        F.collect_set("line").alias("gone"))
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n")
-    joined = docs.join(gone, F.col(doc_id) == F.col("of"), "left")
-    cleaned = joined.withColumn(text, F.when(F.col("gone").isNull(), F.col(text)).otherwise(left))
+    of, gone = free_names(docs, "of", "gone")
+    found = near_duplicate_lines(docs, doc_id, text, **settings).groupBy(F.col(doc_id).alias(of)).agg(
+        F.collect_set("line").alias(gone))
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(gone, i)), "\n")
+    joined = docs.join(found, F.col(doc_id) == F.col(of), "left")
+    cleaned = joined.withColumn(text, F.when(F.col(gone).isNull(), F.col(text)).otherwise(left))
     return cleaned.withColumn(n_chars, F.length(text).cast("long")).select(*docs.columns)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import WORD, checkpointed, ranged, table
+from tallyspark.llm.common import WORD, checkpointed, free_names, ranged, table
 
 GOLDEN = 0.6180339887498949
 
@@ -136,14 +136,16 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     a document, that copy holds only the words up to there.  Ids should be
     unique; rows that share an id are taken alike.
     """
-    copies = (mix(docs, doc_id, text, **settings).where("copy is not null").groupBy(F.col(doc_id).alias("of"), "copy", "size")
-              .agg(F.sum("words").alias("words"), F.min("slot").alias("slot")))
+    of, copy, size, words, slot = free_names(docs, "of", "copy", "size", "words", "slot")
+    copies = (mix(docs, doc_id, text, **settings).where("copy is not null").groupBy(
+        F.col(doc_id).alias(of), F.col("copy").alias(copy), F.col("size").alias(size))
+              .agg(F.sum("words").alias(words), F.min("slot").alias(slot)))
     cut = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)),
-                               F.lit(1), F.col("words").cast("int")), "")
-    taken = docs.join(copies, F.col(doc_id).eqNullSafe(F.col("of"))).withColumn(
-        text, F.when(F.col("words") < F.col("size"), cut).otherwise(F.col(text)))
+                               F.lit(1), F.col(words).cast("int")), "")
+    taken = docs.join(copies, F.col(doc_id).eqNullSafe(F.col(of))).withColumn(
+        text, F.when(F.col(words) < F.col(size), cut).otherwise(F.col(text)))
     return (taken.withColumn(n_chars, F.length(text).cast("long"))
-            .sort("slot", doc_id, "copy").select(*docs.columns))
+            .sort(slot, doc_id, copy).select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
