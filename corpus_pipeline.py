@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.bpe import encode_texts
-from tallyspark.llm.common import table
+from tallyspark.llm.common import free_names, table
 from tallyspark.llm.line_dedup import without_repeated_lines
 from tallyspark.llm.mixing import mixed_documents
 from tallyspark.llm.simhash import simhash_components
@@ -34,8 +34,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of each group whose fingerprints differ in at most two bits."""
     found = simhash_components(docs, shingle_words=3, max_bits=2)
-    later = found.where("doc_id > component_id").select(F.col("doc_id").alias("later"))
-    return docs.join(later, F.col("doc_id") == F.col("later"), "left_anti")
+    (name,) = free_names(docs, "later")
+    later = found.where("doc_id > component_id").select(F.col("doc_id").alias(name))
+    return docs.join(later, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
