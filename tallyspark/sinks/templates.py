@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyspark.operators.layout import FLOAT_FORMAT, INT_FORMAT, PERCENT_FORMAT, PERCENT_MARKER
 from tallyspark.session import ship_package
@@ -31,7 +32,7 @@ from tallyspark.storage import filesystem as filesystem_of
 #: The last row of a sheet.
 SHEET_ROWS = 1_048_576
 
-#: Seconds from 1899-12-30, day 0 of spreadsheets, to 1970, and to March 1900, before which their days differ.
+#: Seconds from 1899-12-30, day 0 of spreadsheets, to 1970; and the day of March 1, 1900, before which their days differ.
 DAY_0, FIRST_DAY = 25569 * 86400, 61
 
 WHOLE, FRACTION = (T.ByteType, T.ShortType, T.IntegerType, T.LongType), (T.FloatType, T.DoubleType, T.DecimalType)
@@ -201,6 +202,8 @@ def write_filled_templates(rows: DataFrame, values: Sequence[str], template: byt
     schema = f"report {kinds[report]}, part int, file_name string, n_sheets int, n_rows bigint" + (
         f", first {kinds[edge]}, last {kinds[edge]}" if edge else "")
 
+    report_type = to_arrow_schema(data.select("report").schema).field("report").type
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = filesystem_of(out_dir)
         filled = None
@@ -222,10 +225,8 @@ def write_filled_templates(rows: DataFrame, values: Sequence[str], template: byt
             with filesystem.open_output_stream(staging) as out:
                 filled.write(out, columns())
             filesystem.move(staging, f"{base.rstrip('/')}/{name}")
-            made = [pa.array([key], types["report"]), pa.array([part + 1], pa.int32()), pa.array([name]),
+            made = [pa.array([key], report_type), pa.array([part + 1], pa.int32()), pa.array([name]),
                     pa.array([filled.n_sheets], pa.int32()), pa.array([seen["n"]], pa.int64())]
             yield pa.RecordBatch.from_arrays([*made, *([seen["first"], seen["last"]] if edge else [])], names=names)
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    types = {"report": to_arrow_schema(T._parse_datatype_string(schema)).field("report").type}
-    return (data.repartition("report", "part").sortWithinPartitions("report", "part", "at").mapInArrow(write, schema))
+    return data.repartition("report", "part").sortWithinPartitions("report", "part", "at").mapInArrow(write, schema)
