@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tallyspark.functions.calendar import as_instant, from_wall_micros, wall_micros, week_start
 from tallyspark.functions.text import status_is
 from tallyspark.plans.common import MONEY, tables
-from tallyspark.session import new_work_dir, ship_package
+from tallyspark.session import ensure_checkpoint_dir, new_work_dir, ship_package
 from tallyspark.sinks.versions import committed_versions, read_latest, write_version
 from tallyspark.sources.tables import schema_of
 
@@ -200,10 +200,10 @@ def weekly_totals_batch(payments: DataFrame, offset: str = WEEK_OFFSET, lateness
         F.coalesce(F.sum("paid_amount"), F.lit(0)).cast(MONEY).alias("final_amount"))
 
 
-def closed_weeks(payments: DataFrame) -> DataFrame:
-    """What the stream has put out once it has read all of ``payments``."""
+def closed_weeks(payments: DataFrame, per_week: DataFrame) -> DataFrame:
+    """What the stream has put out once it has read all of ``payments``, from their totals per week."""
     arrived = payments.agg(F.max("ingested_at")).first()[0]
-    return (weekly_totals_batch(payments)
+    return (per_week
             .where((F.col("streamed_deliveries") > 0) & (F.col("close_at") <= F.lit(arrived).cast("timestamp_ntz")))
             .select("week_start", F.col("streamed_deliveries").alias("n_deliveries"),
                     F.col("streamed_paid").alias("n_paid"), F.col("streamed_amount").alias("paid_amount")))
@@ -218,7 +218,8 @@ def late_week_repair(spark: SparkSession, root: str, weekly_dir: str | None = No
     """
     (payments,) = tables(spark, root, "payments")
     weekly_dir = weekly_dir or new_work_dir(spark, "weekly")
-    per_week = weekly_totals_batch(payments)
+    ensure_checkpoint_dir(spark)
+    per_week = weekly_totals_batch(payments).checkpoint(eager=True)  # one row per week, read several times
     differs = ((F.col("streamed_deliveries") != F.col("final_deliveries"))
                | (F.col("streamed_paid") != F.col("final_paid"))
                | (F.col("streamed_amount") != F.col("final_amount")))
@@ -226,7 +227,7 @@ def late_week_repair(spark: SparkSession, root: str, weekly_dir: str | None = No
         "week_start", "streamed_deliveries", "final_deliveries", "streamed_paid", "final_paid",
         "streamed_amount", "final_amount")
     if not committed_versions(weekly_dir):
-        write_version(closed_weeks(payments), weekly_dir)
+        write_version(closed_weeks(payments, per_week), weekly_dir)
     write_version(repair_weekly_table(spark, read_latest(spark, weekly_dir), corrections), weekly_dir)
     return corrections
 
