@@ -41,6 +41,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def sent_if_small(df: DataFrame, most: int = 500_000) -> DataFrame:
+    """``df``, a checkpoint with one number a row, marked to be sent to all executors if it has at most ``most`` rows."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def ranged(df: DataFrame, *order: str) -> DataFrame:
     """``df`` dealt out in ranges of ``order``, with each row's range number in ``part``.
 

@@ -1,19 +1,19 @@
 """Removing lines that repeat an earlier line of the corpus but for a few words.
 
-A line is cut into more parts than there may be edits between two lines, so
-that some parts of near lines are the same.  What is left of a line without as
-many parts as there may be edits is hashed to a key, for each choice of parts;
-lines that share a key meet in a join, and their words are compared.
+A line within two word edits of another one becomes the same sequence once the
+edited words are left out as gaps, so equal sequences with gaps at equal places
+prove that two lines are near.  Lines that share a third are found first, as
+others can't be near.  The gaps of those are then narrowed down by halves: what
+lies outside the part that holds a gap is hashed to a key, and only lines that
+still share a key with another one go on.  No two lines are paired to find out.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate, combinations, product
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import checkpointed, free_names, table
+from tallyspark.llm.common import checkpointed, free_names, sent_if_small, table
 
 #: Lines of one document are told apart by the last ten digits of a line's place.
 PLACES = 10_000_000_000
@@ -21,6 +21,9 @@ PLACES = 10_000_000_000
 #: Two lines may differ in one word of so many.
 WORDS_PER_EDIT = 5
 
+#: The parts of a line that are halved between two looks at which lines still share a key.
+HALVINGS = "abab"
+
 
 def _place(doc_id: Column, line: Column) -> Column:
     """Order of lines over the corpus: by document id, then line number."""
@@ -38,43 +41,82 @@ def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         _place(F.col("id"), F.col("number")).alias("place"), F.trim(even).alias("line"))
 
 
-def rests(parts: int, edits: int) -> list[tuple[int, list[tuple[int, int, int]]]]:
-    """What may be left of a line cut into ``parts`` if ``edits`` of them are left out.
+def third_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """``lines`` with a row for each ``key`` of their ``words``; any two lines within ``edits`` edits share one.
 
-    Each is the number of words that the line has beyond the other line's, and
-    the runs of parts that stay: first part, end, and by how many words the run
-    is shifted, as the words beyond stand in the parts left out.
+    With one edit, the first or last half of the shorter line is in both.  With
+    two, so is its first or last third, or there is one edit in each of them and
+    the words between are moved by at most one place.  The thirds' lengths are
+    rounded down, so that lines of about equal length take the same.
     """
-    found = set()
-    for out in combinations(range(parts), edits):
-        for beyond in product(range(edits + 1), repeat=edits):
-            if sum(beyond) <= edits:
-                starts, shifts = [0, *(p + 1 for p in out)], [0, *accumulate(beyond)]
-                runs = zip(starts, [*out, parts], shifts)
-                found.add((sum(beyond), tuple(r for r in runs if r[0] < r[1])))
-    return sorted((n, list(runs)) for n, runs in found)
-
-
-def rest_keys(lines: DataFrame, parts: int, edits: int) -> DataFrame:
-    """``id`` and ``key`` of every rest of the ``words`` of every line.
-
-    Any two lines within ``edits`` words added, left out or replaced share a key.
+    shorter = F.filter(F.transform(F.sequence(F.lit(0), F.lit(edits)), lambda i: F.size("words") - i),
+                       lambda m: m >= WORDS_PER_EDIT)
+
+    def part(m: Column) -> Column:
+        twice = (m >= 2 * WORDS_PER_EDIT) if edits > 1 else F.lit(False)
+        most = F.floor(F.when(twice, (m - 1) / 3).otherwise(m / 2)).cast("int")
+        even = F.when(most < 4, most).otherwise(F.pow(F.lit(2), F.length(F.bin(most)) - 1).cast("int"))
+        return F.struct(even.alias("n"), twice.alias("twice"))
+
+    n, words = F.col("part.n"), F.col("words")
+    sides = [F.xxhash64(F.lit(0), n, F.slice(words, F.lit(1), n)), F.xxhash64(F.lit(1), n, F.slice(words, -n, n))]
+    between = [F.xxhash64(F.lit(2), n, F.slice(words, n + i, n)) for i in (1, 2)]
+    parts = lines.select("*", F.explode(F.array_distinct(F.transform(shorter, part))).alias("part"))
+    return parts.select(*lines.columns, F.explode(F.when(F.col("part.twice"), F.array(*sides, *between)).otherwise(
+        F.array(*sides))).alias("key"))
+
+
+def halved(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the stretch ``name`` cut in halves, one row for each way to deal its gaps to the halves.
+
+    A stretch starts after ``at`` words and has ``n`` columns, ``gaps`` of them
+    gaps; ``extra`` gaps hold no word of this line, but one that the other line
+    has beyond it.  A half without a gap goes into the key.  Only the stretch
+    ``a`` can have two gaps; if each half gets one, the second half becomes ``b``.
     """
-    kinds = rests(parts, edits)
-    most = max(len(runs) for _, runs in kinds)
-    # runs that a rest doesn't have are empty ones
-    table = F.array(*[F.struct(F.lit(n).alias("beyond"), *[
-        F.lit(v).alias(f"{name}{i}") for i, run in enumerate((runs + [(0, 0, 0)] * most)[:most])
-        for name, v in zip(("start", "end", "shift"), run)]) for n, runs in kinds])
-    rest = lines.select("id", "words", F.explode(table).alias("kind")).select(
-        "id", "words", "kind.*", (F.size("words") - F.col("kind.beyond")).alias("n"))
-
-    def at(part: str) -> Column:
-        return F.floor(F.col("n") * F.col(part) / parts).cast("int")
-
-    kept = [c for i in range(most) for c in (F.col(f"start{i}"), F.col(f"end{i}"), F.slice(
-        "words", at(f"start{i}") + F.col(f"shift{i}") + 1, at(f"end{i}") - at(f"start{i}")))]
-    return rest.select("id", F.xxhash64("n", *kept).alias("key"))
+    s, left = F.col(name), F.col("left")
+    ways = F.array(*[F.struct(F.lit(g).alias("gaps"), F.lit(x).alias("extra")) for g in range(3) for x in range(g + 1)])
+    half = F.when(s.n > s.gaps, F.floor(s.n / 2)).otherwise(0).cast("int")
+    dealt = rows.select("*", half.alias("half"), F.explode(ways).alias("left")).where(
+        (left.gaps <= s.gaps) & (left.gaps <= F.col("half")) & (s.gaps - left.gaps <= s.n - F.col("half"))
+        & (s.extra - left.extra).between(0, s.gaps - left.gaps))
+
+    def stretch(at: Column, n: Column, gaps: Column, extra: Column) -> Column:
+        return F.struct(at.alias("at"), n.alias("n"), gaps.alias("gaps"), extra.alias("extra"))
+
+    first = stretch(s.at, F.col("half"), left.gaps, left.extra)
+    second = stretch(s.at + F.col("half") - left.extra, s.n - F.col("half"), s.gaps - left.gaps, s.extra - left.extra)
+    closed = F.when(left.gaps == 0, F.slice("words", s.at + 1, F.col("half"))).when(
+        left.gaps == s.gaps, F.slice("words", second.at + 1, second.n))
+    open_ = F.when(left.gaps == 0, second).otherwise(first)
+    new = {name: open_, "key": F.xxhash64("key", s.n, left.gaps, closed)}
+    if name == "a":
+        new["b"] = F.when((left.gaps > 0) & (left.gaps < s.gaps), second).otherwise(F.col("b"))
+    return dealt.select(*[new[c].alias(c) if c in new else F.col(c) for c in rows.columns])
+
+
+def near_by_gaps(texts: DataFrame, late: DataFrame, gaps: int) -> DataFrame:
+    """``id`` of the lines in ``late`` that equal an earlier line of ``texts`` but for ``gaps`` words, and that line as ``near``."""
+    def stretch(n: Column, count: int, extra: Column) -> Column:
+        return F.struct(F.lit(0).alias("at"), n.alias("n"), F.lit(count).alias("gaps"), extra.alias("extra"))
+
+    words = texts.select(F.col("id").alias("of"), "words")
+    extra = F.explode(F.sequence(F.lit(0), F.lit(gaps))).alias("extra")
+    long = texts.where(F.size("words") >= gaps * WORDS_PER_EDIT).join(
+        late.select(F.col("id").alias("of"), F.lit(True).alias("late")), F.col("id") == F.col("of"), "left")
+    rows = long.select("id", F.coalesce("late", F.lit(False)).alias("late"), "words", extra).select(
+        "id", "late", "words", F.xxhash64(F.size("words") + F.col("extra")).alias("key"),
+        stretch(F.size("words") + F.col("extra"), gaps, F.col("extra")).alias("a"), stretch(F.lit(0), 0, F.lit(0)).alias("b"))
+    while True:
+        for name in HALVINGS:
+            rows = halved(rows, name)
+        rows = rows.drop("words")
+        met = rows.groupBy(F.col("key").alias("met")).agg(
+            F.min("id").alias("near"), F.max(F.when(F.col("late"), F.col("id"))).alias("last")).where("near < last")
+        rows = checkpointed(rows.join(met, F.col("key") == F.col("met")).where("id <= last").drop("met", "last"))
+        if rows.where("a.n > a.gaps or b.n > b.gaps").isEmpty():
+            return rows.where("late and near < id").groupBy("id").agg(F.min("near").alias("near"))
+        rows = rows.drop("near").join(words, F.col("id") == F.col("of")).drop("of")
 
 
 def word_edits(a: Column, b: Column, most: int) -> Column:
@@ -88,40 +130,27 @@ def word_edits(a: Column, b: Column, most: int) -> Column:
 
 
 def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``id`` of each different line that is near an earlier one, with that line's place as ``near``, and ``edits``.
-
-    Lines that share one of ``edits + 1`` parts are cut again into more parts,
-    so that few lines meet which are not near.  Each is compared with the
-    earliest line of its groups, and only if none is near with all earlier ones.
-    """
-    long = lines.where((F.length("line") >= min_chars) & (F.size(F.split("line", " ")) >= WORDS_PER_EDIT))
-    keys = rest_keys(long.select(F.col("hash").alias("id"), F.transform(
-        F.split("line", " "), lambda w: F.xxhash64(w)).alias("words")), edits + 1, edits)
-    group = Window.partitionBy("key")
-    some = keys.select(F.col("id").alias("of"), F.min("id").over(group).alias("a"), F.max("id").over(group).alias("b")).where(
-        "a < b").select("of").distinct()
-    texts = checkpointed(long.join(some, F.col("hash") == F.col("of")).groupBy("hash").agg(
+    """``hash`` of each different line that is near an earlier one, with that line's place as ``near``, and ``edits``."""
+    long = lines.where(F.length("line") >= min_chars).withColumn("words", F.split("line", " ")).where(
+        F.size("words") >= WORDS_PER_EDIT)
+    keys = third_keys(long.select("hash", "words"), edits).select("hash", "key")
+    met = checkpointed(keys.groupBy(F.col("key").alias("met")).agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where(
+        "a < b").select("met"))
+    some = checkpointed(keys.join(sent_if_small(met), F.col("key") == F.col("met"), "left_semi").select(
+        F.col("hash").alias("of")).distinct())
+    texts = checkpointed(long.join(sent_if_small(some), F.col("hash") == F.col("of"), "left_semi").groupBy("hash").agg(
         F.min("place").alias("id"), F.first("line").alias("line")).withColumn("words", F.split("line", " ")))
-    finer = checkpointed(rest_keys(texts.select("id", F.transform(
-        "words", lambda w: F.xxhash64(w)).alias("words")), 3 * edits, edits))
-
-    def near(pairs: DataFrame) -> DataFrame:
-        a = texts.select(F.col("id").alias("a_id"), F.col("words").alias("a"), "hash")
-        b = texts.select(F.col("id").alias("b_id"), F.col("words").alias("b"))
-        both = pairs.distinct().join(a, F.col("id") == F.col("a_id")).join(b, F.col("near") == F.col("b_id"))
-        allowed = F.least(F.lit(edits), F.floor(F.least(F.size("a"), F.size("b")) / WORDS_PER_EDIT))
-        # lines with more words of their own can't be near; exploding counts the edits once for all conditions
-        close = both.where(F.size(F.array_except("a", "b")) <= edits)
-        return close.select("id", "hash", "near", "a", "b", F.explode(F.array(word_edits(
-            F.col("a"), F.col("b"), edits))).alias("edits")).where(F.col("edits").between(0, allowed)).select(
-                "id", "hash", "near", "edits")
-
-    first = finer.groupBy(F.col("key").alias("met")).agg(F.min("id").alias("near"))
-    settled = checkpointed(near(finer.join(first, F.col("key") == F.col("met")).where("near < id").select("id", "near")))
-    others = finer.join(settled.select("id").distinct(), "id", "left_anti")
-    earlier = finer.select(F.col("key").alias("met"), F.col("id").alias("near"))
-    left = near(others.join(earlier, F.col("key") == F.col("met")).where("near < id").select("id", "near"))
-    return settled.unionByName(left).groupBy("hash").agg(F.min(F.struct("near", "edits")).alias("m")).select("hash", "m.*")
+    found, late = [], texts.select("id")
+    for gaps in range(1, edits + 1):
+        found.append(checkpointed(near_by_gaps(texts, late, gaps)))
+        late = late.join(found[-1], "id", "left_anti")
+    pairs = found[0]
+    for more in found[1:]:
+        pairs = pairs.unionByName(more)
+    a = texts.select(F.col("id").alias("a_id"), F.col("words").alias("a"), "hash")
+    b = texts.select(F.col("id").alias("b_id"), F.col("words").alias("b"))
+    both = pairs.join(a, F.col("id") == F.col("a_id")).join(b, F.col("near") == F.col("b_id"))
+    return both.select("hash", "near", word_edits(F.col("a"), F.col("b"), edits).alias("edits")).where("edits >= 0")
 
 
 def near_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 2,
@@ -134,8 +163,12 @@ def near_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     and no more than one in five, are added, left out or replaced.  Lines under
     ``min_chars`` characters only match equal ones; blank lines are never
     reported.  Rows with a null id or text have no lines; rows that share an id
-    are told apart by line number only, so that equal ones are one line.
+    are told apart by line number only, so that equal ones are one line.  The
+    earlier line may itself repeat one before it, from which this line differs
+    by more.  ``edits`` is 1 or 2.
     """
+    if edits not in (1, 2):
+        raise ValueError("edits must be 1 or 2")
     lines = lines_of(docs, doc_id, text).where("line != ''").withColumn("hash", F.xxhash64("line"))
     similar = checkpointed(similar_lines(lines, edits, min_chars)).withColumnRenamed("hash", "of")
     places = lines.select("place", "hash")
