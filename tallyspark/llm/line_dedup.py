@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import checkpointed, free_names, sent_if_small, table
+from tallyspark.session import new_work_dir
 
 #: Lines of one document are told apart by the last ten digits of a line's place.
 PLACES = 10_000_000_000
@@ -21,8 +22,8 @@ PLACES = 10_000_000_000
 #: Two lines may differ in one word of so many.
 WORDS_PER_EDIT = 5
 
-#: The parts of a line that are halved between two looks at which lines still share a key.
-HALVINGS = "abab"
+#: The stretches of a line that are halved before the first look at which lines still share a key, and before others.
+FIRST_HALVINGS, HALVINGS = "ab", "abab"
 
 
 def _place(doc_id: Column, line: Column) -> Column:
@@ -41,29 +42,32 @@ def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         _place(F.col("id"), F.col("number")).alias("place"), F.trim(even).alias("line"))
 
 
-def third_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """``lines`` with a row for each ``key`` of their ``words``; any two lines within ``edits`` edits share one.
+def third_keys(words: Column, edits: int) -> Column:
+    """Keys of a line's ``words`` as an array; any two lines within ``edits`` edits share one.
 
     With one edit, the first or last half of the shorter line is in both.  With
     two, so is its first or last third, or there is one edit in each of them and
     the words between are moved by at most one place.  The thirds' lengths are
     rounded down, so that lines of about equal length take the same.
     """
-    shorter = F.filter(F.transform(F.sequence(F.lit(0), F.lit(edits)), lambda i: F.size("words") - i),
-                       lambda m: m >= WORDS_PER_EDIT)
-
-    def part(m: Column) -> Column:
-        twice = (m >= 2 * WORDS_PER_EDIT) if edits > 1 else F.lit(False)
-        most = F.floor(F.when(twice, (m - 1) / 3).otherwise(m / 2)).cast("int")
-        even = F.when(most < 4, most).otherwise(F.pow(F.lit(2), F.length(F.bin(most)) - 1).cast("int"))
-        return F.struct(even.alias("n"), twice.alias("twice"))
-
-    n, words = F.col("part.n"), F.col("words")
-    sides = [F.xxhash64(F.lit(0), n, F.slice(words, F.lit(1), n)), F.xxhash64(F.lit(1), n, F.slice(words, -n, n))]
-    between = [F.xxhash64(F.lit(2), n, F.slice(words, n + i, n)) for i in (1, 2)]
-    parts = lines.select("*", F.explode(F.array_distinct(F.transform(shorter, part))).alias("part"))
-    return parts.select(*lines.columns, F.explode(F.when(F.col("part.twice"), F.array(*sides, *between)).otherwise(
-        F.array(*sides))).alias("key"))
+    def length(shorter: Column) -> Column:
+        most = F.floor(F.when(twice(shorter), (shorter - 1) / 3).otherwise(shorter / 2)).cast("int")
+        # half a word more keeps the logarithm of a power of two from falling below it
+        return F.when(most < 4, most).otherwise(F.pow(F.lit(2), F.floor(F.log2(most + 0.5))).cast("int"))
+
+    def twice(shorter: Column) -> Column:
+        return (shorter >= 2 * WORDS_PER_EDIT) if edits > 1 else F.lit(False)
+
+    found = []
+    for less in range(edits + 1):
+        shorter = F.size(words) - less
+        n, new = length(shorter), shorter >= WORDS_PER_EDIT
+        if less:
+            new = new & (n != length(shorter + 1))
+        found += [F.when(new, F.xxhash64(F.lit(0), n, F.slice(words, F.lit(1), n))),
+                  F.when(new, F.xxhash64(F.lit(1), n, F.slice(words, -n, n)))]
+        found += [F.when(new & twice(shorter), F.xxhash64(F.lit(2), n, F.slice(words, n + i, n))) for i in (1, 2)]
+    return F.array_compact(F.array(*found))
 
 
 def halved(rows: DataFrame, name: str) -> DataFrame:
@@ -107,8 +111,9 @@ def near_by_gaps(texts: DataFrame, late: DataFrame, gaps: int) -> DataFrame:
     rows = long.select("id", F.coalesce("late", F.lit(False)).alias("late"), "words", extra).select(
         "id", "late", "words", F.xxhash64(F.size("words") + F.col("extra")).alias("key"),
         stretch(F.size("words") + F.col("extra"), gaps, F.col("extra")).alias("a"), stretch(F.lit(0), 0, F.lit(0)).alias("b"))
+    halvings = FIRST_HALVINGS
     while True:
-        for name in HALVINGS:
+        for name in halvings:
             rows = halved(rows, name)
         rows = rows.drop("words")
         met = rows.groupBy(F.col("key").alias("met")).agg(
@@ -116,6 +121,7 @@ def near_by_gaps(texts: DataFrame, late: DataFrame, gaps: int) -> DataFrame:
         rows = checkpointed(rows.join(met, F.col("key") == F.col("met")).where("id <= last").drop("met", "last"))
         if rows.where("a.n > a.gaps or b.n > b.gaps").isEmpty():
             return rows.where("late and near < id").groupBy("id").agg(F.min("near").alias("near"))
+        halvings = HALVINGS
         rows = rows.drop("near").join(words, F.col("id") == F.col("of")).drop("of")
 
 
@@ -129,16 +135,17 @@ def word_edits(a: Column, b: Column, most: int) -> Column:
     return F.transform(known, lambda k: F.levenshtein(letters(a, k), letters(b, k), most))[0]
 
 
-def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``hash`` of each different line that is near an earlier one, with that line's place as ``near``, and ``edits``."""
-    long = lines.where(F.length("line") >= min_chars).withColumn("words", F.split("line", " ")).where(
-        F.size("words") >= WORDS_PER_EDIT)
-    keys = third_keys(long.select("hash", "words"), edits).select("hash", "key")
+def similar_lines(lines: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    """``hash`` of each different line that is near an earlier one, with that line's place as ``near``, and ``edits``.
+
+    ``known`` has the ``hash`` and ``keys`` of ``lines``.
+    """
+    keys = known.select("hash", F.explode("keys").alias("key"))
     met = checkpointed(keys.groupBy(F.col("key").alias("met")).agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where(
         "a < b").select("met"))
     some = checkpointed(keys.join(sent_if_small(met), F.col("key") == F.col("met"), "left_semi").select(
         F.col("hash").alias("of")).distinct())
-    texts = checkpointed(long.join(sent_if_small(some), F.col("hash") == F.col("of"), "left_semi").groupBy("hash").agg(
+    texts = checkpointed(lines.join(sent_if_small(some), F.col("hash") == F.col("of"), "left_semi").groupBy("hash").agg(
         F.min("place").alias("id"), F.first("line").alias("line")).withColumn("words", F.split("line", " ")))
     found, late = [], texts.select("id")
     for gaps in range(1, edits + 1):
@@ -170,8 +177,13 @@ def near_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     if edits not in (1, 2):
         raise ValueError("edits must be 1 or 2")
     lines = lines_of(docs, doc_id, text).where("line != ''").withColumn("hash", F.xxhash64("line"))
-    similar = checkpointed(similar_lines(lines, edits, min_chars)).withColumnRenamed("hash", "of")
-    places = lines.select("place", "hash")
+    folder = new_work_dir(docs.sparkSession, "lines")
+    words = F.when(F.length("line") >= min_chars, F.split("line", " "))
+    lines.select("place", "hash", words.alias("words")).select(
+        "place", "hash", third_keys(F.col("words"), edits).alias("keys")).write.parquet(f"{folder}/keys")
+    known = docs.sparkSession.read.parquet(f"{folder}/keys")
+    similar = checkpointed(similar_lines(lines, known, edits)).withColumnRenamed("hash", "of")
+    places = known.select("place", "hash")
     repeated = places.groupBy(F.col("hash").alias("of")).agg(F.min("place").alias("first"), F.max("place").alias("last"))
     known = repeated.join(similar, "of", "left").where("first < last or near is not null").select(
         "of", F.coalesce("near", "first").alias("first"), F.coalesce("edits", F.lit(0)).alias("edits"))
