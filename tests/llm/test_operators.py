@@ -111,12 +111,34 @@ def test_base_counts(text):
     assert perplexity.base_counts(text) == plain_counts(text)
 
 
-def test_model_is_a_distribution_over_characters():
-    grams, counts = np.unique(perplexity.gram_hashes([prose(i) for i in range(20)])[0], return_counts=True)
-    model = perplexity.kneser_ney(grams, counts)
-    for context in (grams[0] >> 6, grams[-1] >> 6, 12345):
-        every = (np.uint32(context) << np.uint32(6)) | np.arange(64, dtype=np.uint32)
-        assert np.exp(model.log_probability(every)).sum() == pytest.approx(1, abs=1e-6)
+def test_model_is_a_distribution_over_characters(spark):
+    grams = perplexity.count_grams(docs(spark, [prose(i) for i in range(20)]))
+    model = [{r.gram: r for r in level.collect()} for level in perplexity.kneser_ney(grams)]
+    every = np.full(1 << 16, 1 / (1 << 16))
+    for k, context in enumerate((0, ord("e"), ord("h") << 16 | ord("e"), ord("t") << 32 | ord("h") << 16 | ord("e"))):
+        seen = {g & 0xFFFF: r for g, r in model[k].items() if g >> 16 == context}
+        every = every * next(iter(seen.values())).rest
+        for unit, r in seen.items():
+            every[unit] = r.p
+        assert len(seen) > 1 and every.sum() == pytest.approx(1, abs=1e-6)
+
+
+def test_different_characters_are_different_n_grams(spark):
+    # texts made up for the test
+    texts = ["αβγδ" * 30, "ωψχφ" * 30, "ABCD" * 30, "GHIJ" * 30, "🎉🎊🎋" * 30]
+    counted = {r.gram: r.n for r in perplexity.count_grams(docs(spark, texts)).collect()}
+    want = Counter()
+    for t in texts:
+        units = np.frombuffer(("   " + t).encode("utf-16-le"), np.uint16).tolist()
+        want.update(tuple(units[i:i + 4]) for i in range(len(units) - 3))
+    assert {tuple(g >> s & 0xFFFF for s in (48, 32, 16, 0)): n for g, n in counted.items()} == want
+
+
+def test_perplexity_does_not_depend_on_how_many_n_grams_are_sent(spark):
+    some = docs(spark, [prose(i, 120) for i in range(30)] + ODD)
+    some = some.union(some.limit(3))  # ids may repeat
+    whole, parted, joined = (sorted(map(str, perplexity.quality_rules(some, sent_grams=n).collect())) for n in (10**6, 50, 0))
+    assert whole == parted == joined
 
 
 def test_perplexity_band_rejects_noise_and_keeps_prose(spark):
