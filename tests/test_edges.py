@@ -67,7 +67,7 @@ def test_refund_reasons_without_outer_white_space(spark, tmp_path):
 
 def test_control_characters_and_errors_survive_a_workbook():
     for text in ("a\x0bb", "line\r\nend", "_x000B_", "tab\t<&>"):
-        xml = xlsx._cell_xml(xlsx.Cell(1, 1, "string", text))
+        xml = xlsx.cell_xml(xlsx.Cell(1, 1, "string", text))
         assert "\x0b" not in xml and "\r" not in xml
         import xml.etree.ElementTree as ET
         assert xlsx._text_of(ET.fromstring(f'<r xmlns="{xlsx.NS}">{xml}</r>')) == text
