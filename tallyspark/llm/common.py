@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Texts are handed to vectorised code in groups of about so many characters.
 GROUP_CHARS = 2_000_000
 
+#: A task holds the texts of about so many bytes, and what is computed from them, at once.
+HELD_BYTES = 8_000_000
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -92,9 +97,7 @@ def map_texts(df: DataFrame, text: str, keep: list[str], prepare: Callable[[], C
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = prepare()
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in (part for whole in batches for part in held_parts(whole)):
             columns = batch.columns[:-1]
             found = [v if isinstance(v, pa.Array) else pa.array(v, t)
                      for v, t in zip(score(batch.column(len(columns)).to_pylist()), types)]
@@ -106,6 +109,16 @@ def map_texts(df: DataFrame, text: str, keep: list[str], prepare: Callable[[], C
     return source.mapInArrow(run, out)
 
 
+def held_parts(batch: pa.RecordBatch, size: int = HELD_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts whose texts, the last column, have about ``size`` bytes."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if start < end:
+            yield batch.slice(start, end - start)
+
+
 def groups(texts: list[str], size: int = GROUP_CHARS) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts in groups of about ``size`` characters, each with its first index."""
     first = total = 0

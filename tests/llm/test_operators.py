@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyspark.llm import (bpe, components, fingerprints, language, line_dedup, mixing, perplexity, quality, simhash,
+from tallyspark.llm import (bpe, common, components, fingerprints, language, line_dedup, mixing, perplexity, quality, simhash,
                             toxicity, warc)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -36,6 +36,15 @@ def docs(spark, texts, langs=None, sources=None):
 ODD = [None, "", " \n\t ", "word", "word", "a" * 50_000, "x y " * 20_000, "日本語 テキスト 🎉", "\x85\xa0  ", "no\nno\nno"]
 
 
+def test_tasks_hold_texts_in_bounded_parts(spark):
+    texts = [None, "", *("é" * 1_000_000 for _ in range(12)), "end"]
+    given = lambda: lambda part: [[sum(len(t or "") for t in part)] * len(part), [len(t or "") for t in part]]
+    one = docs(spark, texts).coalesce(1)
+    rows = common.map_texts(one, "text", ["doc_id"], given, "held long, own long").orderBy("doc_id").collect()
+    assert [r.own for r in rows] == [len(t or "") for t in texts]
+    assert max(r.held for r in rows) <= 5_000_000
+
+
 # SimHash ---------------------------------------------------------------------
 
 def plain_simhash(text):
