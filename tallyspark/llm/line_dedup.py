@@ -32,24 +32,28 @@ def _place(doc_id: Column, line: Column) -> Column:
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``place`` and ``line`` (with single spaces between its words) of every line; lines end with a line feed."""
-    lines = docs.select(F.col(doc_id).alias("id"), F.posexplode(F.split(text, "\n")).alias("number", "content"))
-    uneven = F.contains("content", F.lit("  "))
+    """``place`` and ``line`` (with single spaces between its words) of every line with a word; lines end with a line feed."""
+    uneven = F.contains(text, F.lit("  "))
     for space in "\t\v\f\r":
-        uneven = uneven | F.contains("content", F.lit(space))
-    even = F.when(uneven, F.regexp_replace("content", r"[\x20\x09-\x0D]+", " ")).otherwise(F.col("content"))
-    return lines.where(F.col("id").isNotNull()).select(
-        _place(F.col("id"), F.col("number")).alias("place"), F.trim(even).alias("line"))
+        uneven = uneven | F.contains(text, F.lit(space))
+    even = F.when(uneven, F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(F.col(text))
+    lines = docs.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).alias("id"), F.posexplode(F.split(even, "\n")).alias("number", "content"))
+    return lines.where(~F.col("content").isin("", " ")).select(
+        _place(F.col("id"), F.col("number")).alias("place"), F.trim("content").alias("line"))
 
 
-def third_keys(words: Column, edits: int) -> Column:
-    """Keys of a line's ``words`` as an array; any two lines within ``edits`` edits share one.
+def with_third_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """``lines`` with ``keys``, an array, in place of ``words``; any two lines within ``edits`` edits share a key.
 
     With one edit, the first or last half of the shorter line is in both.  With
     two, so is its first or last third, or there is one edit in each of them and
     the words between are moved by at most one place.  The thirds' lengths are
-    rounded down, so that lines of about equal length take the same.
+    rounded down, so that lines of about equal length take the same.  Some keys
+    may be null.
     """
+    words = F.col("words")
+
     def length(shorter: Column) -> Column:
         most = F.floor(F.when(twice(shorter), (shorter - 1) / 3).otherwise(shorter / 2)).cast("int")
         # half a word more keeps the logarithm of a power of two from falling below it
@@ -58,16 +62,20 @@ def third_keys(words: Column, edits: int) -> Column:
     def twice(shorter: Column) -> Column:
         return (shorter >= 2 * WORDS_PER_EDIT) if edits > 1 else F.lit(False)
 
+    # as columns, the lengths are computed once and not for every key
+    lengths = free_names(lines, *[f"length_{less}" for less in range(-1, edits + 1)])
+    measured = lines.select("*", *[length(F.size(words) - less).alias(name) for less, name in enumerate(lengths, -1)])
     found = []
     for less in range(edits + 1):
         shorter = F.size(words) - less
-        n, new = length(shorter), shorter >= WORDS_PER_EDIT
+        n, new = F.col(lengths[less + 1]), shorter >= WORDS_PER_EDIT
         if less:
-            new = new & (n != length(shorter + 1))
+            new = new & (n != F.col(lengths[less]))
         found += [F.when(new, F.xxhash64(F.lit(0), n, F.slice(words, F.lit(1), n))),
                   F.when(new, F.xxhash64(F.lit(1), n, F.slice(words, -n, n)))]
-        found += [F.when(new & twice(shorter), F.xxhash64(F.lit(2), n, F.slice(words, n + i, n))) for i in (1, 2)]
-    return F.array_compact(F.array(*found))
+        if edits > 1:
+            found += [F.when(new & twice(shorter), F.xxhash64(F.lit(2), n, F.slice(words, n + i, n))) for i in (1, 2)]
+    return measured.select(*[c for c in lines.columns if c != "words"], F.array(*found).alias("keys"))
 
 
 def halved(rows: DataFrame, name: str) -> DataFrame:
@@ -104,7 +112,8 @@ def near_by_gaps(texts: DataFrame, late: DataFrame, gaps: int) -> DataFrame:
     def stretch(n: Column, count: int, extra: Column) -> Column:
         return F.struct(F.lit(0).alias("at"), n.alias("n"), F.lit(count).alias("gaps"), extra.alias("extra"))
 
-    words = texts.select(F.col("id").alias("of"), "words")
+    # numbers are cut and hashed faster than words
+    texts = texts.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
     extra = F.explode(F.sequence(F.lit(0), F.lit(gaps))).alias("extra")
     long = texts.where(F.size("words") >= gaps * WORDS_PER_EDIT).join(
         late.select(F.col("id").alias("of"), F.lit(True).alias("late")), F.col("id") == F.col("of"), "left")
@@ -122,6 +131,9 @@ def near_by_gaps(texts: DataFrame, late: DataFrame, gaps: int) -> DataFrame:
         if rows.where("a.n > a.gaps or b.n > b.gaps").isEmpty():
             return rows.where("late and near < id").groupBy("id").agg(F.min("near").alias("near"))
         halvings = HALVINGS
+        # fewer lines are left each time, and only their words are moved
+        left = checkpointed(rows.select(F.col("id").alias("left")).distinct())
+        words = texts.join(sent_if_small(left), F.col("id") == F.col("left"), "left_semi").select(F.col("id").alias("of"), "words")
         rows = rows.drop("near").join(words, F.col("id") == F.col("of")).drop("of")
 
 
@@ -140,13 +152,13 @@ def similar_lines(lines: DataFrame, known: DataFrame, edits: int) -> DataFrame:
 
     ``known`` has the ``hash`` and ``keys`` of ``lines``.
     """
-    keys = known.select("hash", F.explode("keys").alias("key"))
+    keys = known.select("hash", F.explode("keys").alias("key")).where("key is not null")
     met = checkpointed(keys.groupBy(F.col("key").alias("met")).agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where(
         "a < b").select("met"))
     some = checkpointed(keys.join(sent_if_small(met), F.col("key") == F.col("met"), "left_semi").select(
         F.col("hash").alias("of")).distinct())
     texts = checkpointed(lines.join(sent_if_small(some), F.col("hash") == F.col("of"), "left_semi").groupBy("hash").agg(
-        F.min("place").alias("id"), F.first("line").alias("line")).withColumn("words", F.split("line", " ")))
+        F.min("place").alias("id"), F.first("line").alias("line")).select("hash", "id", F.split("line", " ").alias("words")))
     found, late = [], texts.select("id")
     for gaps in range(1, edits + 1):
         found.append(checkpointed(near_by_gaps(texts, late, gaps)))
@@ -176,11 +188,10 @@ def near_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     if edits not in (1, 2):
         raise ValueError("edits must be 1 or 2")
-    lines = lines_of(docs, doc_id, text).where("line != ''").withColumn("hash", F.xxhash64("line"))
+    lines = lines_of(docs, doc_id, text).withColumn("hash", F.xxhash64("line"))
     folder = new_work_dir(docs.sparkSession, "lines")
     words = F.when(F.length("line") >= min_chars, F.split("line", " "))
-    lines.select("place", "hash", words.alias("words")).select(
-        "place", "hash", third_keys(F.col("words"), edits).alias("keys")).write.parquet(f"{folder}/keys")
+    with_third_keys(lines.select("place", "hash", words.alias("words")), edits).write.parquet(f"{folder}/keys")
     known = docs.sparkSession.read.parquet(f"{folder}/keys")
     similar = checkpointed(similar_lines(lines, known, edits)).withColumnRenamed("hash", "of")
     places = known.select("place", "hash")

@@ -350,6 +350,21 @@ def test_lines_with_a_new_passage_or_another_name_stay(spark):
     assert line_dedup.near_duplicate_lines(docs(spark, texts)).count() == 0
 
 
+def test_keys_of_lines_are_compiled_and_measure_a_line_once(spark):
+    lines = spark.createDataFrame([("one two three four five six seven eight nine ten".split(),), (None,)], "words array<string>")
+    keyed = line_dedup.with_third_keys(lines, 2)
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("LOG2(") <= 4 and "filter(" not in plan
+    assert [sum(k is not None for k in r["keys"]) for r in keyed.collect()] == [6, 0]
+
+
+def test_lines_with_other_white_space_are_equal(spark):
+    line = "one two three four five six seven eight nine ten"
+    texts = [f"first\n{line}", f" \t\r\n\v{line.replace(' ', chr(9) + ' ')}\f\r\n  \n{line}  ", f"{line}\r"]
+    found = {(r.doc_id, r.line, r.first_doc_id, r.first_line, r.edits) for r in line_dedup.near_duplicate_lines(docs(spark, texts)).collect()}
+    assert found == {(1, 1, 0, 1, 0), (1, 3, 0, 1, 0), (2, 0, 0, 1, 0)}
+
+
 def test_equal_lines_match_however_few_their_words(spark):
     texts = ["一段没有空格的文字。", "menu", "一段没有空格的文字。", "menu", " ", " "]
     found = {(r.doc_id, r.first_doc_id) for r in line_dedup.near_duplicate_lines(docs(spark, texts)).collect()}
