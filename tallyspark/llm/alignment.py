@@ -96,6 +96,24 @@ def aligned(a_lengths: np.ndarray, b_lengths: np.ndarray) -> Aligned:
     return Aligned(Incidence.of_runs(a_lengths), Incidence.of_runs(b_lengths), of_groups(a_ends), of_groups(b_ends))
 
 
+class TokenBytes:
+    """The bytes of a tokenizer's tokens, one token after another."""
+
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.joined = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def spell(self, ids: np.ndarray, written: np.ndarray) -> bool:
+        """Whether the tokens ``ids`` have, joined, the bytes ``written``."""
+        sizes = self.sizes[ids]
+        if sizes.sum() != len(written):
+            return False
+        at = np.repeat(self.starts[ids] - np.cumsum(sizes) + sizes, sizes)
+        at += np.arange(len(written))
+        return np.array_equal(self.joined[at], written)
+
+
 class Pair:
     """The two tokenizers, with the bytes of every token."""
 
@@ -103,10 +121,9 @@ class Pair:
         self.a = byte_level_encoder(byte_level)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         named = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.a_tokens = self.a.tokens
-        self.b_tokens = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode("utf-8")
-                         for i, p in enumerate(named)]
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens], np.int64) for tokens in (self.a_tokens, self.b_tokens))
+        self.a_bytes, self.b_bytes = TokenBytes(self.a.tokens), TokenBytes([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode("utf-8")
+                                                                          for i, p in enumerate(named)])
+        self.a_sizes, self.b_sizes = self.a_bytes.sizes, self.b_bytes.sizes
         # the text of an id and what stands behind it: "," within a side, "|" between sides, ";" between groups
         self.names = [f"{i}{mark}" for i in range(max(self.a.size, len(named))) for mark in (",", "|", ";", "")]
 
@@ -116,11 +133,10 @@ class Pair:
         if not text:
             return none
         whole = f" {text}"
-        a, b = np.frombuffer(self.a.plain(whole), "<u4").astype(np.int32), self.b.encode(text, num_threads=1)
-        written = whole.encode("utf-8")
-        if b"".join(map(self.b_tokens.__getitem__, b)) != written or b"".join(map(self.a_tokens.__getitem__, a.tolist())) != written:
-            return none
-        return a, np.array(b, np.int32)
+        a = np.frombuffer(self.a.plain(whole), "<u4").astype(np.int32)
+        b = np.array(self.b.encode(text, num_threads=1), np.int32)
+        written = np.frombuffer(whole.encode("utf-8"), np.uint8)
+        return (a, b) if self.b_bytes.spell(b, written) and self.a_bytes.spell(a, written) else none
 
     def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[int, str]:
         """The number of groups, and ``a1,a2|b1;a3|b2``: the ids of both sides, group by group."""

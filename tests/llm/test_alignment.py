@@ -110,3 +110,10 @@ def test_odd_tables(spark):
     found = alignment.count_links(alignment.align_texts(named)).collect()
     assert sorted((r.doc_id or 0, r.n_links, r.count_sum) for r in found) == [(0, 2, 2), (7, 2, 4), (7, 2, 4)]
     assert alignment.count_links(alignment.align_texts(docs(spark, []))).count() == 0
+
+
+def test_tokens_spell_only_their_own_bytes():
+    tokens = alignment.TokenBytes([b"a", b"", b" bc", b"\xc3", b"\xa9"])
+    spells = lambda ids, text: tokens.spell(np.array(ids, np.int32), np.frombuffer(text, np.uint8))
+    assert spells([0, 2, 1, 3, 4], "a bcé".encode()) and spells([], b"") and spells([1], b"")
+    assert not any((spells([0, 2], b"a bd"), spells([0, 2], b"a b"), spells([0], b"aa"), spells([], b"a"), spells([1], b"a")))
