@@ -3,9 +3,10 @@
 A line within two word edits of another one becomes the same sequence once the
 edited words are left out as gaps, so equal sequences with gaps at equal places
 prove that two lines are near.  Lines that share a third are found first, as
-others can't be near.  The gaps of those are then narrowed down by halves: what
-lies outside the part that holds a gap is hashed to a key, and only lines that
-still share a key with another one go on.  No two lines are paired to find out.
+others can't be near.  Where only a few lines share it, each is compared with the
+others.  Where many do, no two lines are paired, but gaps are narrowed down by
+halves: what lies outside the part that holds a gap is hashed to a key, and only
+lines that still share a key with another one go on.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ PLACES = 10_000_000_000
 #: Two lines may differ in one word of so many.
 WORDS_PER_EDIT = 5
 
+#: Lines that share a third are compared one by one if there are at most so many of them.
+COMPARED = 16
+
 #: The stretches of a line that are halved before the first look at which lines still share a key, and before others.
 FIRST_HALVINGS, HALVINGS = "ab", "abab"
 
@@ -137,14 +141,28 @@ def near_by_gaps(texts: DataFrame, late: DataFrame, gaps: int) -> DataFrame:
         rows = rows.drop("near").join(words, F.col("id") == F.col("of")).drop("of")
 
 
-def word_edits(a: Column, b: Column, most: int) -> Column:
-    """Words added, left out or replaced between two arrays of words; -1 if more than ``most``."""
-    def letters(words: Column, known: Column) -> Column:  # one character for each different word
-        code = F.transform(words, lambda w: F.lpad(F.hex(F.array_position(known, w) + 0xFFFF), 8, "0"))
-        return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
-    # as a lambda's variable, the known words are gathered once and not for every word
-    known = F.array(F.array_distinct(F.concat(a, b)))
-    return F.transform(known, lambda k: F.levenshtein(letters(a, k), letters(b, k), most))[0]
+def coded(line: Column) -> Column:
+    """``line`` with two characters, 40 bits of its hash, in place of each word."""
+    code = F.transform(F.split(line, " "), lambda w: F.lpad(F.hex(
+        F.xxhash64(w).bitwiseAND(F.lit(0x000FFFFF000FFFFF)) + F.lit(0x0001000000010000)), 16, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
+
+
+def nearest(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """``hash`` of each line ``id`` in ``pairs`` within ``edits`` edits of its ``near``, that of the fewest, and the ``edits``.
+
+    Edits are words added, left out or replaced.  Of equally near lines, the earliest is taken.
+    """
+    a, b = [texts.select(*[F.col(c).alias(f"{side}_{c}") for c in ("hash", "id", "initials", "code")]) for side in "ab"]
+    # the first characters of words differ in no more places than the words, and are compared faster
+    both = pairs.join(a, F.col("id") == F.col("a_id")).join(b, F.col("near") == F.col("b_id")).where(
+        F.levenshtein("a_initials", "b_initials", edits) >= 0)
+    # a word that is replaced changes two characters; exploded, the edits are computed once
+    found = F.explode(F.array(F.ceil(F.levenshtein("a_code", "b_code", 2 * edits) / 2).cast("int")))
+    shorter = F.least(F.length("a_initials"), F.length("b_initials")).alias("n")
+    known = both.select(F.col("a_hash").alias("hash"), "near", shorter, found.alias("edits")).where(
+        (F.col("edits") > 0) & (F.col("n") >= F.col("edits") * WORDS_PER_EDIT))
+    return known.groupBy("hash").agg(F.min(F.struct("edits", "near")).alias("best")).select("hash", "best.near", "best.edits")
 
 
 def similar_lines(lines: DataFrame, known: DataFrame, edits: int) -> DataFrame:
@@ -155,21 +173,30 @@ def similar_lines(lines: DataFrame, known: DataFrame, edits: int) -> DataFrame:
     keys = known.select("hash", F.explode("keys").alias("key")).where("key is not null")
     met = checkpointed(keys.groupBy(F.col("key").alias("met")).agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where(
         "a < b").select("met"))
-    some = checkpointed(keys.join(sent_if_small(met), F.col("key") == F.col("met"), "left_semi").select(
-        F.col("hash").alias("of")).distinct())
+    shared = checkpointed(keys.join(sent_if_small(met), F.col("key") == F.col("met"), "left_semi").distinct())
+    some = checkpointed(shared.select(F.col("hash").alias("of")).distinct())
+    initials = F.regexp_replace("line", "([^ ])[^ ]* ?", "$1").alias("initials")
     texts = checkpointed(lines.join(sent_if_small(some), F.col("hash") == F.col("of"), "left_semi").groupBy("hash").agg(
-        F.min("place").alias("id"), F.first("line").alias("line")).select("hash", "id", F.split("line", " ").alias("words")))
-    found, late = [], texts.select("id")
+        F.min("place").alias("id"), F.first("line").alias("line")).select(
+            "hash", "id", "line", initials, coded(F.col("line")).alias("code")))
+
+    # lines that share a key with few others are paired with them, the rest by their gaps
+    common = checkpointed(shared.groupBy(F.col("key").alias("common")).count().where(F.col("count") > COMPARED).select("common"))
+    members = shared.join(texts.select(F.col("hash").alias("of"), "id"), F.col("hash") == F.col("of")).select("key", "id")
+    members = checkpointed(members.join(sent_if_small(common), F.col("key") == F.col("common"), "left").select(
+        "key", "id", F.col("common").isNotNull().alias("crowded")))
+    few = members.where("not crowded")
+    pairs = few.join(few.select(F.col("key").alias("met"), F.col("id").alias("near")),
+                     (F.col("key") == F.col("met")) & (F.col("near") < F.col("id"))).select("id", "near")
+    many = checkpointed(members.where("crowded").select(F.col("id").alias("of")).distinct())
+    crowd = checkpointed(texts.join(sent_if_small(many), F.col("id") == F.col("of"), "left_semi").select(
+        "id", F.split("line", " ").alias("words")))
+    late = crowd.select("id")
     for gaps in range(1, edits + 1):
-        found.append(checkpointed(near_by_gaps(texts, late, gaps)))
-        late = late.join(found[-1], "id", "left_anti")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    a = texts.select(F.col("id").alias("a_id"), F.col("words").alias("a"), "hash")
-    b = texts.select(F.col("id").alias("b_id"), F.col("words").alias("b"))
-    both = pairs.join(a, F.col("id") == F.col("a_id")).join(b, F.col("near") == F.col("b_id"))
-    return both.select("hash", "near", word_edits(F.col("a"), F.col("b"), edits).alias("edits")).where("edits >= 0")
+        found = checkpointed(near_by_gaps(crowd, late, gaps))
+        late = late.join(found, "id", "left_anti")
+        pairs = pairs.unionByName(found)
+    return nearest(pairs.distinct(), texts, edits)
 
 
 def near_duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 2,

@@ -343,6 +343,26 @@ def test_near_duplicate_lines_equal_brute_force(spark):
         assert r.first_doc_id < i and r.edits == plain_edits(lines[i], lines[r.first_doc_id]) <= 2
 
 
+def test_only_lines_that_share_a_third_with_many_are_dealt_by_gaps(spark, monkeypatch):
+    pick, dealt = random.Random(9), []
+    bases = [[f"word{pick.randrange(900)}" for _ in range(24)] for _ in range(2)]
+    lines = [base[:at] + [f"other{at}"] + base[at + 1:] for base, n in zip(bases, (3, 20)) for at in range(n)]
+    texts, by_gaps = docs(spark, [" ".join(x) for x in lines]), line_dedup.near_by_gaps
+
+    def noted(lines, late, gaps):
+        dealt.append(lines.count())
+        return by_gaps(lines, late, gaps)
+
+    monkeypatch.setattr(line_dedup, "near_by_gaps", noted)
+    expected = {(i, 0 if i < 3 else 3, 2) for i in range(len(lines)) if i not in (0, 3)}
+    for compared, crowd in ((16, 20), (1, 23), (100, 0)):
+        monkeypatch.setattr(line_dedup, "COMPARED", compared, raising=False)
+        found = line_dedup.near_duplicate_lines(texts).collect()
+        assert {(r.doc_id, r.first_doc_id, r.edits) for r in found} == expected
+        assert dealt == [crowd, crowd]
+        dealt.clear()
+
+
 def test_lines_with_a_new_passage_or_another_name_stay(spark):
     words = [f"word{i}" for i in range(55)]
     texts = [" ".join(words), " ".join(words[:22] + [f"w{i}" for i in range(11)] + words[33:]),
