@@ -11,6 +11,8 @@ lines that still share a key with another one go on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,60 +87,72 @@ def with_third_keys(lines: DataFrame, edits: int) -> DataFrame:
 def halved(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` with the stretch ``name`` cut in halves, one row for each way to deal its gaps to the halves.
 
-    A stretch starts after ``at`` words and has ``n`` columns, ``gaps`` of them
-    gaps; ``extra`` gaps hold no word of this line, but one that the other line
-    has beyond it.  A half without a gap goes into the key.  Only the stretch
-    ``a`` can have two gaps; if each half gets one, the second half becomes ``b``.
+    A stretch has the ``words`` of its line and ``gaps``; ``extra`` gaps hold no
+    word of this line, but one that the other line has beyond it.  A half without
+    a gap goes into the key.  Only the stretch ``a`` can have two gaps; if each
+    half gets one, the second half becomes ``b``.
     """
     s, left = F.col(name), F.col("left")
     ways = F.array(*[F.struct(F.lit(g).alias("gaps"), F.lit(x).alias("extra")) for g in range(3) for x in range(g + 1)])
-    half = F.when(s.n > s.gaps, F.floor(s.n / 2)).otherwise(0).cast("int")
+    n = F.size(s.words) + s.extra
+    half = F.when(n > s.gaps, F.floor(n / 2)).otherwise(0).cast("int")
     dealt = rows.select("*", half.alias("half"), F.explode(ways).alias("left")).where(
-        (left.gaps <= s.gaps) & (left.gaps <= F.col("half")) & (s.gaps - left.gaps <= s.n - F.col("half"))
+        (left.gaps <= s.gaps) & (left.gaps <= F.col("half")) & (s.gaps - left.gaps <= n - F.col("half"))
         & (s.extra - left.extra).between(0, s.gaps - left.gaps))
 
-    def stretch(at: Column, n: Column, gaps: Column, extra: Column) -> Column:
-        return F.struct(at.alias("at"), n.alias("n"), gaps.alias("gaps"), extra.alias("extra"))
-
-    first = stretch(s.at, F.col("half"), left.gaps, left.extra)
-    second = stretch(s.at + F.col("half") - left.extra, s.n - F.col("half"), s.gaps - left.gaps, s.extra - left.extra)
-    closed = F.when(left.gaps == 0, F.slice("words", s.at + 1, F.col("half"))).when(
-        left.gaps == s.gaps, F.slice("words", second.at + 1, second.n))
-    open_ = F.when(left.gaps == 0, second).otherwise(first)
-    new = {name: open_, "key": F.xxhash64("key", s.n, left.gaps, closed)}
+    cut = F.col("half") - left.extra
+    before, after = F.slice(s.words, F.lit(1), cut), F.slice(s.words, cut + 1, F.size(s.words))
+    first = stretch(before, left.gaps, left.extra)
+    second = stretch(after, s.gaps - left.gaps, s.extra - left.extra)
+    closed = F.when(left.gaps == 0, before).when(left.gaps == s.gaps, after)
+    new = {name: F.when(left.gaps == 0, second).otherwise(first), "key": F.xxhash64("key", n, left.gaps, closed)}
     if name == "a":
         new["b"] = F.when((left.gaps > 0) & (left.gaps < s.gaps), second).otherwise(F.col("b"))
     return dealt.select(*[new[c].alias(c) if c in new else F.col(c) for c in rows.columns])
 
 
+def stretch(words: Column, gaps: Column, extra: Column) -> Column:
+    return F.struct(words.alias("words"), gaps.alias("gaps"), extra.alias("extra"))
+
+
 def near_by_gaps(texts: DataFrame, late: DataFrame, gaps: int) -> DataFrame:
-    """``id`` of the lines in ``late`` that equal an earlier line of ``texts`` but for ``gaps`` words, and that line as ``near``."""
-    def stretch(n: Column, count: int, extra: Column) -> Column:
-        return F.struct(F.lit(0).alias("at"), n.alias("n"), F.lit(count).alias("gaps"), extra.alias("extra"))
+    """``id`` of the lines in ``late`` that equal an earlier line of ``texts`` but for ``gaps`` words, and that line as ``near``.
 
-    # numbers are cut and hashed faster than words
-    texts = texts.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
-    extra = F.explode(F.sequence(F.lit(0), F.lit(gaps))).alias("extra")
+    No line in ``late`` may have an earlier one that differs by fewer words.  So
+    two near lines need each of their gaps: they differ in every stretch with a
+    gap, and no gap is empty in both.  Keys under which no two lines do so are left out.
+    """
     long = texts.where(F.size("words") >= gaps * WORDS_PER_EDIT).join(
         late.select(F.col("id").alias("of"), F.lit(True).alias("late")), F.col("id") == F.col("of"), "left")
-    rows = long.select("id", F.coalesce("late", F.lit(False)).alias("late"), "words", extra).select(
-        "id", "late", "words", F.xxhash64(F.size("words") + F.col("extra")).alias("key"),
-        stretch(F.size("words") + F.col("extra"), gaps, F.col("extra")).alias("a"), stretch(F.lit(0), 0, F.lit(0)).alias("b"))
-    halvings = FIRST_HALVINGS
+    # numbers are cut and hashed faster than words
+    rows = long.select("id", F.coalesce("late", F.lit(False)).alias("late"), F.transform("words", lambda w: F.xxhash64(w)).alias("words"),
+                       F.explode(F.sequence(F.lit(0), F.lit(gaps))).alias("extra"))
+    rows = rows.select("id", "late", F.xxhash64(F.size("words") + F.col("extra")).alias("key"),
+                       stretch(F.col("words"), F.lit(gaps), F.col("extra")).alias("a"),
+                       stretch(F.array().cast("array<bigint>"), F.lit(0), F.lit(0)).alias("b"))
+    a, b = F.col("a"), F.col("b")
+    halvings, found = FIRST_HALVINGS, []
     while True:
         for name in halvings:
             rows = halved(rows, name)
-        rows = rows.drop("words")
-        met = rows.groupBy(F.col("key").alias("met")).agg(
-            F.min("id").alias("near"), F.max(F.when(F.col("late"), F.col("id"))).alias("last")).where("near < last")
-        rows = checkpointed(rows.join(met, F.col("key") == F.col("met")).where("id <= last").drop("met", "last"))
-        if rows.where("a.n > a.gaps or b.n > b.gaps").isEmpty():
-            return rows.where("late and near < id").groupBy("id").agg(F.min("near").alias("near"))
+        held = rows.select("id", "late", "key", "a.gaps", "a.extra", b.gaps.alias("b_gaps"), b.extra.alias("b_extra"),
+                           F.xxhash64(a.words).alias("in_a"), F.xxhash64(b.words).alias("in_b"))
+        met = held.groupBy(F.col("key").alias("met")).agg(
+            F.min("id").alias("near"), F.max(F.when(F.col("late"), F.col("id"))).alias("last"),
+            F.min("extra").alias("least_a"), F.min("b_extra").alias("least_b"),
+            (F.min("in_a") < F.max("in_a")).alias("differ_a"),
+            ((F.max("b_gaps") == 0) | (F.min("in_b") < F.max("in_b"))).alias("differ_b")).where(
+                "near < last and differ_a and differ_b").drop("differ_a", "differ_b")
+        rows = checkpointed(rows.join(met, F.col("key") == F.col("met")).where(
+            (F.col("id") <= F.col("last")) & (a.extra + F.col("least_a") <= a.gaps) & (b.extra + F.col("least_b") <= b.gaps)).select(
+                "id", "late", "key", "a", "b", "near"))
+        # lines with the same key have their gaps in the same places, so all of them are through at once
+        open_ = (F.size(a.words) + a.extra > a.gaps) | (F.size(b.words) + b.extra > b.gaps)
+        found.append(rows.where(~open_ & F.col("late") & (F.col("near") < F.col("id"))).select("id", "near"))
+        rows = rows.where(open_).drop("near")
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, found).groupBy("id").agg(F.min("near").alias("near"))
         halvings = HALVINGS
-        # fewer lines are left each time, and only their words are moved
-        left = checkpointed(rows.select(F.col("id").alias("left")).distinct())
-        words = texts.join(sent_if_small(left), F.col("id") == F.col("left"), "left_semi").select(F.col("id").alias("of"), "words")
-        rows = rows.drop("near").join(words, F.col("id") == F.col("of")).drop("of")
 
 
 def coded(line: Column) -> Column:

@@ -363,6 +363,25 @@ def test_only_lines_that_share_a_third_with_many_are_dealt_by_gaps(spark, monkey
         dealt.clear()
 
 
+def test_gaps_are_not_tried_where_all_lines_agree(spark, monkeypatch):
+    """Lines with passages of their own in one place are told apart there, not once for each other place of a gap."""
+    base = [f"word{i}" for i in range(40)]
+    lines = [base[:18] + [f"own{n}_{i}" for i in range(3)] + base[21:] for n in range(60)]
+    crowd = spark.createDataFrame([(n, words) for n, words in enumerate(lines + [base[:5] + ["x"] + base[6:30] + ["y"] + base[31:], base])],
+                                  "id long, words array<string>")
+    kept, checkpointed = [], line_dedup.checkpointed
+
+    def noted(df):
+        df = checkpointed(df)
+        if "key" in df.columns:
+            kept.append(df.count())
+        return df
+
+    monkeypatch.setattr(line_dedup, "checkpointed", noted)
+    assert [tuple(r) for r in line_dedup.near_by_gaps(crowd, crowd.select("id"), 2).collect()] == [(61, 60)]
+    assert sum(kept) < 12 * len(lines)
+
+
 def test_lines_with_a_new_passage_or_another_name_stay(spark):
     words = [f"word{i}" for i in range(55)]
     texts = [" ".join(words), " ".join(words[:22] + [f"w{i}" for i in range(11)] + words[33:]),
